@@ -23,6 +23,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in v.asDict().items()}
     if isinstance(v, dict):
         return {k: _norm(x) for k, x in v.items()}
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
