@@ -9,6 +9,7 @@ from sparkrec.functions.expressions import (
     round9,
     stars_literal_ok,
     trim_space,
+    utc_date,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "round9",
     "stars_literal_ok",
     "trim_space",
+    "utc_date",
 ]

@@ -63,3 +63,9 @@ def reset_outside(c: Column | str, default: float = 2.5, lo: float = STARS_MIN,
     """Replace a score below ``lo`` or above ``hi`` by ``default``."""
     c = _col(c)
     return F.when((c < F.lit(lo)) | (c > F.lit(hi)), F.lit(default)).otherwise(c)
+
+
+def utc_date(c: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(micros_per_day)).cast("int"))

@@ -108,13 +108,25 @@ def upsert_business_profiles(businesses: DataFrame, changes: DataFrame) -> DataF
     and no business's change list is ever sorted in one task.
     """
     snapshot = businesses.dropDuplicates(["business_id"])
-    applied = applied_changes(snapshot, changes)
+    return merge_latest_changes(snapshot, latest_changes(applied_changes(snapshot, changes)))
+
+
+def latest_changes(applied: DataFrame) -> DataFrame:
+    """Per business and column, the (order, value) of the last change naming the column.
+
+    A plain grouped ``max`` per column: commutative and idempotent, so it also runs as
+    a streaming aggregation whose state is one row per business.
+    """
     order = F.struct(F.col("received_at"), F.col("feed_id"))
     aggs = [F.max("received_at").alias("_updated_at")]
     for c in BUSINESS_PROFILE_COLUMNS:
         named = F.array_contains("keys_present", c)
         aggs.append(F.max(F.when(named, F.struct(order.alias("o"), F.struct(F.col(c).alias("v")).alias("w")))).alias(f"_{c}"))
-    latest = applied.groupBy("business_id").agg(*aggs)
+    return applied.groupBy("business_id").agg(*aggs)
+
+
+def merge_latest_changes(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
+    """Overlay the per-column latest changes on the snapshot (new businesses inserted)."""
     merged = snapshot.join(latest, "business_id", "full")
     cols = [
         F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.w.v")).otherwise(snapshot[c]).alias(c)

@@ -63,14 +63,15 @@ def _value(v: F.Column, key: str) -> F.Column:
     return F.when(_fits(key, t), F.struct(*fields))
 
 
-def classify_feed(feed: DataFrame) -> DataFrame:
+def classify_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Feed rows (one per feed_id) with the parsed variant ``_v`` and a ``reason``.
 
     ``reason`` is null for a well-formed change, else 'not_json', 'not_object' or
-    'missing_business_id'.
+    'missing_business_id'.  Streams pass ``dedupe=False``: their merge is idempotent,
+    so repeated lines need no unbounded de-duplication state.
     """
     v = F.try_parse_json("line")
-    rows = feed.dropDuplicates(["feed_id"]).withColumn("_v", v)
+    rows = (feed.dropDuplicates(["feed_id"]) if dedupe else feed).withColumn("_v", v)
     top = F.schema_of_variant(F.col("_v"))
     bid_type = _type(F.col("_v"), "$.business_id")
     bid = F.variant_get(F.col("_v"), "$.business_id", "string")
@@ -82,9 +83,9 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
-def parse_business_feed(feed: DataFrame) -> DataFrame:
+def parse_business_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed change rows, one per feed_id of a well-formed line."""
-    ok = classify_feed(feed).where(F.col("reason").isNull())
+    ok = classify_feed(feed, dedupe).where(F.col("reason").isNull())
     v = F.col("_v")
     present = F.array_sort(
         F.array_compact(
@@ -106,8 +107,8 @@ def parse_business_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_business_feed(feed: DataFrame) -> DataFrame:
-    return classify_feed(feed).where(F.col("reason").isNotNull()).select("feed_id", "received_at", "line", "reason")
+def quarantined_business_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+    return classify_feed(feed, dedupe).where(F.col("reason").isNotNull()).select("feed_id", "received_at", "line", "reason")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
