@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkrec.operators.ratings import effective_ratings
 from sparkrec.sources.ratings_ingest import ingest_ratings, valid_rating_rows
+from sparkrec.session import materialize
 from sparkrec.sources.tables import read_ratings, read_requests
 
 
@@ -14,13 +15,16 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_ratings(read_ratings(spark, data_dir))
 
 
-def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_ratings(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
     """R: one current rating per (user, business).
 
     Built straight from the valid raw rows: the pair aggregate collapses re-delivered
-    copies itself, which saves the separate shuffle on review_id.
+    copies itself, which saves the separate shuffle on review_id.  Jobs that read R in
+    several branches pass ``shared=True``: R is then computed once and written as a
+    table below the shared folder, and every branch scans that table.
     """
-    return effective_ratings(valid_rating_rows(read_ratings(spark, data_dir)))
+    r = effective_ratings(valid_rating_rows(read_ratings(spark, data_dir)))
+    return materialize(r, "current-ratings") if shared else r
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

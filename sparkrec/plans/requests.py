@@ -9,16 +9,16 @@ from sparkrec.plans.common import requests, training_ratings
 
 
 def scorable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.scorable_requests(requests(spark, data_dir), training_ratings(spark, data_dir))
+    return ops.scorable_requests(requests(spark, data_dir), training_ratings(spark, data_dir, shared=True))
 
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.request_coverage(requests(spark, data_dir), training_ratings(spark, data_dir))
+    return ops.request_coverage(requests(spark, data_dir), training_ratings(spark, data_dir, shared=True))
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.baseline_predictions(requests(spark, data_dir), training_ratings(spark, data_dir))
+    return ops.baseline_predictions(requests(spark, data_dir), training_ratings(spark, data_dir, shared=True))
 
 
 def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.cold_start_predictions(requests(spark, data_dir), training_ratings(spark, data_dir))
+    return ops.cold_start_predictions(requests(spark, data_dir), training_ratings(spark, data_dir, shared=True))

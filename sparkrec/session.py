@@ -54,3 +54,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder, unique to this run and purpose."""
     return f"{shared_dir(spark)}/sparkrec/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Used for an intermediate that several branches of one job consume (the current
+    ratings, say): every branch then scans the written table - with column pruning and
+    filter pushdown - instead of recomputing its aggregation and shuffle, and the
+    lineage is cut, so a lost executor never replays the upstream stages.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
