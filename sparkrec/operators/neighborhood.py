@@ -203,11 +203,23 @@ def top_k(weights: DataFrame, k: int, order: F.Column) -> DataFrame:
     return weights.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
 
 
-def weighted_average_cf(requests: DataFrame, r: DataFrame, target: str = ITEM, k: int = ITEM_CF_NEIGHBORS) -> DataFrame:
-    """Predictions of the weighted-average method (item- or user-based) per request."""
+def _drop_self(cands: DataFrame, target: str, exclude_self: bool) -> DataFrame:
+    """Optionally drop the requested entity itself from its own neighbour list."""
+    return cands.where(F.col("neighbor_id") != F.col(target)) if exclude_self else cands
+
+
+def weighted_average_cf(
+    requests: DataFrame, r: DataFrame, target: str = ITEM, k: int = ITEM_CF_NEIGHBORS, exclude_self: bool = False
+) -> DataFrame:
+    """Predictions of the weighted-average method (item- or user-based) per request.
+
+    By default a request whose pair is already rated uses that rating as a neighbour;
+    ``exclude_self=True`` leaves it out.
+    """
     q = requests_with_means(requests, r)
     known = q.where(F.col("case") == F.lit("both_known"))
-    top = top_k(positive_weights(neighbor_candidates(known, r, target), r, target), k, F.col("weight").desc())
+    cands = _drop_self(neighbor_candidates(known, r, target), target, exclude_self)
+    top = top_k(positive_weights(cands, r, target), k, F.col("weight").desc())
     scores = top.groupBy("request_seq").agg(
         (F.sum(F.col("neighbor_rating") * F.col("weight")) / F.sum("weight")).alias("cf")
     )
@@ -228,7 +240,11 @@ def _supported_ids(r: DataFrame, min_support: int) -> DataFrame:
 
 
 def support_gated_weights(
-    requests: DataFrame, r: DataFrame, min_support: int = RESIDUAL_MIN_SUPPORT, min_common: int = RESIDUAL_MIN_SUPPORT
+    requests: DataFrame,
+    r: DataFrame,
+    min_support: int = RESIDUAL_MIN_SUPPORT,
+    min_common: int = RESIDUAL_MIN_SUPPORT,
+    exclude_self: bool = False,
 ) -> DataFrame:
     """Neighbour rows of the residual method with their signed weights and residuals.
 
@@ -240,7 +256,7 @@ def support_gated_weights(
         (F.col("n_business") >= F.lit(min_support)) & F.col("m_user").isNotNull()
     )
     supported = _supported_ids(r, min_support).select(F.col("id").alias("neighbor_id"))
-    cands = neighbor_candidates(q, r, ITEM).join(supported, "neighbor_id", "left_semi")
+    cands = _drop_self(neighbor_candidates(q, r, ITEM), ITEM, exclude_self).join(supported, "neighbor_id", "left_semi")
     denom = F.col("sxx") * F.col("syy")
     weight = round9(
         F.when(F.col("n_common") < F.lit(min_common), F.col("m_business") / F.col("m_neighbor"))
@@ -254,6 +270,22 @@ def support_gated_weights(
     )
 
 
+def limited_residual_sums(weights: DataFrame, k: int) -> DataFrame:
+    """Per request: kept count ``c``, ``sw = sum |w|`` and ``s = sum residual*w`` over its
+    ``k`` largest ``|w|`` (ties: smaller neighbour id).
+
+    The limit is large (65,536 by default), so almost every request keeps all its
+    neighbours: their sums come from one hash aggregate with no sort.  Only requests
+    with more than ``k`` neighbours go through the ranked window.
+    """
+    sums = [F.count(F.lit(1)).alias("c"), F.sum(F.abs("weight")).alias("sw"), F.sum(F.col("residual") * F.col("weight")).alias("s")]
+    full = weights.groupBy("request_seq").agg(*sums)
+    small = full.where(F.col("c") <= F.lit(k))
+    big_ids = full.where(F.col("c") > F.lit(k)).select("request_seq")
+    ranked = top_k(weights.join(big_ids, "request_seq", "left_semi"), k, F.abs("weight").desc())
+    return small.unionByName(ranked.groupBy("request_seq").agg(*sums))
+
+
 def residual_cf(
     requests: DataFrame,
     r: DataFrame,
@@ -261,18 +293,14 @@ def residual_cf(
     min_common: int = RESIDUAL_MIN_SUPPORT,
     k: int = RESIDUAL_NEIGHBORS,
     alpha: float = RESIDUAL_ALPHA,
+    exclude_self: bool = False,
 ) -> DataFrame:
     """Damped residual predictions with the damping factor per request.
 
     ``K`` (the number of supported businesses) is a scalar subquery, computed once.
     """
     n_supported = _supported_ids(r, min_support).select(F.count(F.lit(1))).scalar()
-    top = top_k(support_gated_weights(requests, r, min_support, min_common), k, F.abs("weight").desc())
-    agg = top.groupBy("request_seq").agg(
-        F.count(F.lit(1)).alias("c"),
-        F.sum(F.abs("weight")).alias("sw"),
-        F.sum(F.col("residual") * F.col("weight")).alias("s"),
-    )
+    agg = limited_residual_sums(support_gated_weights(requests, r, min_support, min_common, exclude_self), k)
     q = requests_with_means(requests, r).join(agg, "request_seq", "left")
     supported_item = F.coalesce(F.col("n_business") >= F.lit(min_support), F.lit(False))
     user_known = F.col("m_user").isNotNull()
