@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec.functions.expressions import is_present_id
+from sparkrec.session import cut_lineage
 
 NUM_HASHES = 30
 ROWS_PER_BAND = 2
@@ -284,15 +285,15 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     both = edges.select(F.col("business_id_1").alias("src"), F.col("business_id_2").alias("dst")).unionByName(
         edges.select(F.col("business_id_2").alias("src"), F.col("business_id_1").alias("dst"))
     )
-    both = both.checkpoint()
+    both = cut_lineage(both)
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint()
+    labels = cut_lineage(labels)
     for _ in range(max_iterations):
         incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.min("label").alias("nl"))
         updated = labels.join(incoming.withColumnRenamed("dst", "node"), "node", "left").select(
             "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_chg")
         )
-        updated = updated.checkpoint()
+        updated = cut_lineage(updated)
         changed = updated.where(F.col("_chg")).count()
         labels = updated.drop("_chg")
         if changed == 0:

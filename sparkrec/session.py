@@ -32,6 +32,12 @@ def build_session(master: str | None = None, app_name: str = "sparkrec", conf: d
     return builder.getOrCreate()
 
 
+def configured_shared_dir(spark: SparkSession) -> str | None:
+    """``spark.checkpoint.dir`` of the session (or the context's checkpoint folder), if any."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return path.rstrip("/") if path else None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -39,12 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     executor (and a restarted driver) sees them.  The setting is read from the session;
     it is an error to run a job that needs it without one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = configured_shared_dir(spark)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
-    return path.rstrip("/")
+    return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -67,6 +71,22 @@ def materialize(df, purpose: str):
     filter pushdown - instead of recomputing its aggregation and shuffle, and the
     lineage is cut, so a lost executor never replays the upstream stages.
     """
-    path = run_dir(df.sparkSession, purpose)
+    spark = df.sparkSession
+    if not configured_shared_dir(spark):
+        return df
+    path = run_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def cut_lineage(df):
+    """Reliable ``checkpoint()`` into the shared folder (not a local checkpoint).
+
+    Without a configured shared folder the plan is returned as it is, so results are
+    unchanged and only the lineage stays long.
+    """
+    spark = df.sparkSession
+    if not configured_shared_dir(spark):
+        return df
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint()
