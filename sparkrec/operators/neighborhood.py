@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec.functions.expressions import clamp, round9
-from sparkrec.operators.ratings import EFFECTIVE_RATINGS_SQL
+from sparkrec.operators.ratings import EFFECTIVE_RATINGS_SQL, RatingTables, as_tables, entity_means
 from sparkrec.operators.requests import REQUESTS_WITH_MEANS_SQL, cold_start_score, requests_with_means
 
 ITEM, USER = "business_id", "user_id"
@@ -46,30 +46,29 @@ def _other(col: str) -> str:
     return USER if col == ITEM else ITEM
 
 
-def entity_means(r: DataFrame, entity: str) -> DataFrame:
-    """``(id, n, m)``: rows and mean stars per entity of R."""
-    return r.groupBy(F.col(entity).alias("id")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("stars").alias("m")
-    )
+def _rows(r: DataFrame | RatingTables) -> DataFrame:
+    return r.r if isinstance(r, RatingTables) else r
 
 
-def centred(r: DataFrame, entity: str) -> DataFrame:
+def centred(r: DataFrame | RatingTables, entity: str) -> DataFrame:
     """``(id, rater, c)``: every R row with its stars minus the entity's overall mean."""
-    means = entity_means(r, entity)
-    return r.join(means, r[entity] == means["id"]).select(
+    t = as_tables(r)
+    means = t.means(entity)
+    return t.r.join(means, t.r[entity] == means["id"]).select(
         F.col("id"), F.col(_other(entity)).alias("rater"), (F.col("stars") - F.col("m")).alias("c")
     )
 
 
-def pair_co_sums(pairs: DataFrame, r: DataFrame, entity: str, left: str, right: str) -> DataFrame:
+def pair_co_sums(pairs: DataFrame, r: DataFrame | RatingTables, entity: str, left: str, right: str) -> DataFrame:
     """Co-rating count and centred sums for the given (left, right) entity pairs.
 
     Over the raters v of both: ``n_common``, ``sxy = sum c_left*c_right``,
     ``sxx = sum c_left^2``, ``syy = sum c_right^2``.  Pairs with no common rater get 0s.
     A pair of an entity with itself is allowed.
     """
-    means = entity_means(r, entity)
-    cent = centred(r, entity)
+    t = as_tables(r)
+    means = t.means(entity)
+    cent = centred(t, entity)
     deg_l = means.select(F.col("id").alias(left), F.col("n").alias("_deg_l"))
     deg_r = means.select(F.col("id").alias(right), F.col("n").alias("_deg_r"))
     p = pairs.select(left, right).join(deg_l, left).join(deg_r, right)
@@ -105,7 +104,7 @@ def pair_co_sums(pairs: DataFrame, r: DataFrame, entity: str, left: str, right:
     )
 
 
-def co_rating_stats(r: DataFrame) -> DataFrame:
+def co_rating_stats(r: DataFrame | RatingTables) -> DataFrame:
     """Co-rating sums of every business pair with a common rater (id_1 < id_2).
 
     A self equi-join on the rater: the output is by definition every co-rated pair, so
@@ -144,14 +143,14 @@ def item_pearson_similarity(stats: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- weighted average
 
 
-def neighbor_candidates(q: DataFrame, r: DataFrame, target: str = ITEM) -> DataFrame:
+def neighbor_candidates(q: DataFrame, r: DataFrame | RatingTables, target: str = ITEM) -> DataFrame:
     """Expand requests to every R row sharing the request's ``via`` id.
 
     Item-based (target = business): every business the request's user rated.
     User-based (target = user): every user who rated the requested business.
     """
     via = _other(target)
-    nb = r.select(via, F.col(target).alias("neighbor_id"), F.col("stars").alias("neighbor_rating"))
+    nb = _rows(r).select(via, F.col(target).alias("neighbor_id"), F.col("stars").alias("neighbor_rating"))
     return q.join(nb, via)
 
 
@@ -160,10 +159,11 @@ def request_pairs(cands: DataFrame, target: str = ITEM) -> DataFrame:
     return cands.select(F.col(target).alias("target_id"), "neighbor_id").distinct()
 
 
-def _with_pair_stats(cands: DataFrame, r: DataFrame, target: str) -> DataFrame:
+def _with_pair_stats(cands: DataFrame, r: DataFrame | RatingTables, target: str) -> DataFrame:
     """Candidates joined to their pair sums and the neighbour's mean."""
-    stats = pair_co_sums(request_pairs(cands, target), r, target, "target_id", "neighbor_id")
-    nm = entity_means(r, target).select(F.col("id").alias("neighbor_id"), F.col("m").alias("m_neighbor"))
+    t = as_tables(r)
+    stats = pair_co_sums(request_pairs(cands, target), t, target, "target_id", "neighbor_id")
+    nm = t.means(target).select(F.col("id").alias("neighbor_id"), F.col("m").alias("m_neighbor"))
     return (
         cands.join(stats, (cands[target] == stats["target_id"]) & (cands["neighbor_id"] == stats["neighbor_id"]))
         .drop(stats["neighbor_id"])
@@ -172,7 +172,7 @@ def _with_pair_stats(cands: DataFrame, r: DataFrame, target: str) -> DataFrame:
     )
 
 
-def positive_weights(cands: DataFrame, r: DataFrame, target: str = ITEM) -> DataFrame:
+def positive_weights(cands: DataFrame, r: DataFrame | RatingTables, target: str = ITEM) -> DataFrame:
     """Weights of the weighted-average method, folded into (0, 1].
 
     ``m_t / m_n`` without common raters, 1 for zero variance, else Pearson; rounded to
@@ -209,17 +209,18 @@ def _drop_self(cands: DataFrame, target: str, exclude_self: bool) -> DataFrame:
 
 
 def weighted_average_cf(
-    requests: DataFrame, r: DataFrame, target: str = ITEM, k: int = ITEM_CF_NEIGHBORS, exclude_self: bool = False
+    requests: DataFrame, r: DataFrame | RatingTables, target: str = ITEM, k: int = ITEM_CF_NEIGHBORS, exclude_self: bool = False
 ) -> DataFrame:
     """Predictions of the weighted-average method (item- or user-based) per request.
 
     By default a request whose pair is already rated uses that rating as a neighbour;
     ``exclude_self=True`` leaves it out.
     """
-    q = requests_with_means(requests, r)
+    t = as_tables(r)
+    q = requests_with_means(requests, t)
     known = q.where(F.col("case") == F.lit("both_known"))
-    cands = _drop_self(neighbor_candidates(known, r, target), target, exclude_self)
-    top = top_k(positive_weights(cands, r, target), k, F.col("weight").desc())
+    cands = _drop_self(neighbor_candidates(known, t, target), target, exclude_self)
+    top = top_k(positive_weights(cands, t, target), k, F.col("weight").desc())
     scores = top.groupBy("request_seq").agg(
         (F.sum(F.col("neighbor_rating") * F.col("weight")) / F.sum("weight")).alias("cf")
     )
@@ -235,13 +236,13 @@ def weighted_average_cf(
 # ---------------------------------------------------------------- damped residual
 
 
-def _supported_ids(r: DataFrame, min_support: int) -> DataFrame:
-    return entity_means(r, ITEM).where(F.col("n") >= F.lit(min_support))
+def _supported_ids(r: DataFrame | RatingTables, min_support: int) -> DataFrame:
+    return as_tables(r).means(ITEM).where(F.col("n") >= F.lit(min_support))
 
 
 def support_gated_weights(
     requests: DataFrame,
-    r: DataFrame,
+    r: DataFrame | RatingTables,
     min_support: int = RESIDUAL_MIN_SUPPORT,
     min_common: int = RESIDUAL_MIN_SUPPORT,
     exclude_self: bool = False,
@@ -252,11 +253,12 @@ def support_gated_weights(
     be in R.  Weight: ratio of means below ``min_common`` co-raters, else Pearson (0 for
     zero variance), rounded to 9 decimals.
     """
-    q = requests_with_means(requests, r).where(
+    t = as_tables(r)
+    q = requests_with_means(requests, t).where(
         (F.col("n_business") >= F.lit(min_support)) & F.col("m_user").isNotNull()
     )
-    supported = _supported_ids(r, min_support).select(F.col("id").alias("neighbor_id"))
-    cands = _drop_self(neighbor_candidates(q, r, ITEM), ITEM, exclude_self).join(supported, "neighbor_id", "left_semi")
+    supported = _supported_ids(t, min_support).select(F.col("id").alias("neighbor_id"))
+    cands = _drop_self(neighbor_candidates(q, t, ITEM), ITEM, exclude_self).join(supported, "neighbor_id", "left_semi")
     denom = F.col("sxx") * F.col("syy")
     weight = round9(
         F.when(F.col("n_common") < F.lit(min_common), F.col("m_business") / F.col("m_neighbor"))
@@ -264,7 +266,7 @@ def support_gated_weights(
         .otherwise(F.col("sxy") / F.sqrt(denom))
     )
     return (
-        _with_pair_stats(cands, r, ITEM)
+        _with_pair_stats(cands, t, ITEM)
         .withColumn("weight", weight)
         .withColumn("residual", F.col("neighbor_rating") - F.col("m_neighbor"))
     )
@@ -288,7 +290,7 @@ def limited_residual_sums(weights: DataFrame, k: int) -> DataFrame:
 
 def residual_cf(
     requests: DataFrame,
-    r: DataFrame,
+    r: DataFrame | RatingTables,
     min_support: int = RESIDUAL_MIN_SUPPORT,
     min_common: int = RESIDUAL_MIN_SUPPORT,
     k: int = RESIDUAL_NEIGHBORS,
@@ -299,9 +301,10 @@ def residual_cf(
 
     ``K`` (the number of supported businesses) is a scalar subquery, computed once.
     """
-    n_supported = _supported_ids(r, min_support).select(F.count(F.lit(1))).scalar()
-    agg = limited_residual_sums(support_gated_weights(requests, r, min_support, min_common, exclude_self), k)
-    q = requests_with_means(requests, r).join(agg, "request_seq", "left")
+    t = as_tables(r)
+    n_supported = _supported_ids(t, min_support).select(F.count(F.lit(1))).scalar()
+    agg = limited_residual_sums(support_gated_weights(requests, t, min_support, min_common, exclude_self), k)
+    q = requests_with_means(requests, t).join(agg, "request_seq", "left")
     supported_item = F.coalesce(F.col("n_business") >= F.lit(min_support), F.lit(False))
     user_known = F.col("m_user").isNotNull()
     damping = F.lit(alpha) * F.coalesce(F.col("c"), F.lit(0)) / n_supported

@@ -10,9 +10,12 @@ neighbourhood method and most reports start from it (called R in the docstrings)
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkrec.session import materialize
 from sparkrec.sources.ratings_ingest import INGEST_RATINGS_SQL
 
 
@@ -47,6 +50,40 @@ def effective_ratings(clean: DataFrame) -> DataFrame:
     )
 
 
+def entity_means(r: DataFrame, entity: str) -> DataFrame:
+    """``(id, n, m)``: rows and mean stars per user or business of R."""
+    return r.groupBy(F.col(entity).alias("id")).agg(F.count(F.lit(1)).alias("n"), F.avg("stars").alias("m"))
+
+
+@dataclass(frozen=True)
+class RatingTables:
+    """R with its per-user and per-business ``(id, n, m)`` tables, computed once.
+
+    The neighbourhood operators read the means in several places (request cases,
+    centring, pair degrees, neighbour means); passing this bundle means each table
+    is one aggregate, not one per use.
+    """
+
+    r: DataFrame
+    users: DataFrame
+    businesses: DataFrame
+
+    def means(self, entity: str) -> DataFrame:
+        return self.businesses if entity == "business_id" else self.users
+
+
+def rating_tables(r: DataFrame, shared: bool = False) -> RatingTables:
+    """Bundle R with its means; ``shared`` writes the means once below the shared folder."""
+    users, businesses = entity_means(r, "user_id"), entity_means(r, "business_id")
+    if shared:
+        users, businesses = materialize(users, "user-means"), materialize(businesses, "business-means")
+    return RatingTables(r, users, businesses)
+
+
+def as_tables(r: DataFrame | RatingTables) -> RatingTables:
+    return r if isinstance(r, RatingTables) else rating_tables(r)
+
+
 def user_means(r: DataFrame) -> DataFrame:
     """Mean stars and rating count per user over R."""
     return r.groupBy("user_id").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.functions.expressions import is_present_id
-from sparkrec.operators.ratings import EFFECTIVE_RATINGS_SQL, business_means, user_means
+from sparkrec.operators.ratings import EFFECTIVE_RATINGS_SQL, RatingTables, as_tables
 
 CASES = ["both_known", "new_user", "new_business", "both_new"]
 
@@ -30,12 +30,11 @@ def scorable(requests: DataFrame) -> DataFrame:
     )
 
 
-def requests_with_means(requests: DataFrame, r: DataFrame) -> DataFrame:
+def requests_with_means(requests: DataFrame, r: DataFrame | RatingTables) -> DataFrame:
     """Scorable requests with the user's and business's mean and count in R and the case."""
-    um = user_means(r).select("user_id", F.col("mean_stars").alias("m_user"), F.col("n_ratings").alias("n_user"))
-    bm = business_means(r).select(
-        "business_id", F.col("mean_stars").alias("m_business"), F.col("n_ratings").alias("n_business")
-    )
+    t = as_tables(r)
+    um = t.users.select(F.col("id").alias("user_id"), F.col("m").alias("m_user"), F.col("n").alias("n_user"))
+    bm = t.businesses.select(F.col("id").alias("business_id"), F.col("m").alias("m_business"), F.col("n").alias("n_business"))
     q = scorable(requests).join(um, "user_id", "left").join(bm, "business_id", "left")
     user_known = F.col("m_user").isNotNull()
     business_known = F.col("m_business").isNotNull()
@@ -50,7 +49,7 @@ def requests_with_means(requests: DataFrame, r: DataFrame) -> DataFrame:
     )
 
 
-def scorable_requests(requests: DataFrame, r: DataFrame) -> DataFrame:
+def scorable_requests(requests: DataFrame, r: DataFrame | RatingTables) -> DataFrame:
     return requests_with_means(requests, r).select("request_seq", "user_id", "business_id", "stars", "case")
 
 
@@ -64,21 +63,22 @@ def cold_start_score(case: F.Column | None = None) -> F.Column:
     )
 
 
-def cold_start_predictions(requests: DataFrame, r: DataFrame) -> DataFrame:
+def cold_start_predictions(requests: DataFrame, r: DataFrame | RatingTables) -> DataFrame:
     q = requests_with_means(requests, r)
     return q.where(F.col("case") != F.lit("both_known")).select(
         "request_seq", "user_id", "business_id", "case", cold_start_score().alias("prediction")
     )
 
 
-def baseline_predictions(requests: DataFrame, r: DataFrame) -> DataFrame:
+def baseline_predictions(requests: DataFrame, r: DataFrame | RatingTables) -> DataFrame:
     """Global mean and business mean (global mean for unknown businesses) per request.
 
     The global mean is a scalar subquery: computed once by a partial + final aggregate
     and inlined, with no join against the requests.
     """
-    g = r.select(F.avg("stars")).scalar()
-    q = requests_with_means(requests, r)
+    t = as_tables(r)
+    g = t.r.select(F.avg("stars")).scalar()
+    q = requests_with_means(requests, t)
     return q.select(
         "request_seq",
         "user_id",
@@ -88,7 +88,7 @@ def baseline_predictions(requests: DataFrame, r: DataFrame) -> DataFrame:
     )
 
 
-def request_coverage(requests: DataFrame, r: DataFrame) -> DataFrame:
+def request_coverage(requests: DataFrame, r: DataFrame | RatingTables) -> DataFrame:
     """Requests, labelled requests and distinct pairs per case, plus the dropped count."""
     spark = requests.sparkSession
     q = requests_with_means(requests, r)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkrec.operators.ratings import effective_ratings
+from sparkrec.operators.ratings import RatingTables, effective_ratings, rating_tables
 from sparkrec.sources.ratings_ingest import ingest_ratings, valid_rating_rows
 from sparkrec.session import materialize
 from sparkrec.sources.tables import read_ratings, read_requests
@@ -27,5 +27,10 @@ def training_ratings(spark: SparkSession, data_dir: str, shared: bool = False) -
     return materialize(r, "current-ratings") if shared else r
 
 
+def training_tables(spark: SparkSession, data_dir: str) -> RatingTables:
+    """R and its per-user and per-business means, each computed once and shared."""
+    return rating_tables(training_ratings(spark, data_dir, shared=True), shared=True)
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_dir)

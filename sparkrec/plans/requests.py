@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrec.operators import requests as ops
-from sparkrec.plans.common import requests, training_ratings
+from sparkrec.plans.common import requests, training_tables
 
 
 def scorable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.scorable_requests(requests(spark, data_dir), training_ratings(spark, data_dir, shared=True))
+    return ops.scorable_requests(requests(spark, data_dir), training_tables(spark, data_dir))
 
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.request_coverage(requests(spark, data_dir), training_ratings(spark, data_dir, shared=True))
+    return ops.request_coverage(requests(spark, data_dir), training_tables(spark, data_dir))
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.baseline_predictions(requests(spark, data_dir), training_ratings(spark, data_dir, shared=True))
+    return ops.baseline_predictions(requests(spark, data_dir), training_tables(spark, data_dir))
 
 
 def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.cold_start_predictions(requests(spark, data_dir), training_ratings(spark, data_dir, shared=True))
+    return ops.cold_start_predictions(requests(spark, data_dir), training_tables(spark, data_dir))
