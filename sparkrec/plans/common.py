@@ -28,8 +28,12 @@ def training_ratings(spark: SparkSession, data_dir: str, shared: bool = False) -
 
 
 def training_tables(spark: SparkSession, data_dir: str) -> RatingTables:
-    """R and its per-user and per-business means, each computed once and shared."""
-    return rating_tables(training_ratings(spark, data_dir, shared=True), shared=True)
+    """R (written once and shared) and one plan for each of its means tables.
+
+    Every branch uses the same means plans, so AQE reuses their shuffles; writing the
+    small means tables out as well measured slower than reusing them.
+    """
+    return rating_tables(training_ratings(spark, data_dir, shared=True))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
