@@ -396,3 +396,30 @@ reach(node, other) AS (SELECT a, a FROM e UNION SELECT reach.node, e.b FROM reac
 SELECT node AS business_id, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size
 FROM reach GROUP BY node
 """
+
+
+def similar_business_report(pairs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Per business with at least one similar business: its matches and its cluster.
+
+    ``matches`` lists (business_id, similarity) by similarity descending, then id;
+    ``best_match`` is the first.  Each business's list is built from its own pair rows
+    (both directions of each exact pair), so it is bounded by its number of matches.
+    """
+    exact = exact_similar_pairs(pairs, threshold)
+    both = exact.select(
+        F.col("business_id_1").alias("business_id"), F.col("business_id_2").alias("match_id"), "similarity"
+    ).unionByName(
+        exact.select(F.col("business_id_2").alias("business_id"), F.col("business_id_1").alias("match_id"), "similarity")
+    )
+    entry = F.struct((-F.col("similarity")).alias("neg"), F.col("match_id").alias("business_id"), F.col("similarity"))
+    lists = both.groupBy("business_id").agg(F.sort_array(F.collect_list(entry)).alias("_m"))
+    matches = F.transform("_m", lambda e: F.struct(e["business_id"].alias("business_id"), e["similarity"].alias("similarity")))
+    clusters = connected_components(exact)
+    return lists.join(clusters, "business_id").select(
+        "business_id",
+        matches.alias("matches"),
+        F.col("_m")[0]["business_id"].alias("best_match"),
+        F.col("_m")[0]["similarity"].alias("best_similarity"),
+        "cluster_id",
+        "cluster_size",
+    )

@@ -71,3 +71,8 @@ def lsh_missed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.connected_components(ops.exact_similar_pairs(_pairs(spark, data_dir)))
+
+
+def similar_business_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup table for listing de-duplication: each business's matches and cluster."""
+    return ops.similar_business_report(_pairs(spark, data_dir))

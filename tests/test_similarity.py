@@ -95,3 +95,13 @@ def test_connected_components(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y"), ("c", "d")], "business_id_1 string, business_id_2 string")
     got = {r.business_id: (r.cluster_id, r.cluster_size) for r in sim.connected_components(edges).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "x": ("x", 2), "y": ("x", 2)}
+
+
+def test_similar_business_report(spark):
+    sets = {"A": {"u1", "u2"}, "B": {"u1", "u2", "u3"}, "C": {"u1", "u2", "u3", "u4"}, "D": {"u9"}}
+    rows = {r.business_id: r for r in sim.similar_business_report(_pairs(spark, sets)).collect()}
+    assert set(rows) == {"A", "B", "C"}
+    assert [m.business_id for m in rows["B"].matches] == ["C", "A"]
+    assert rows["B"].best_match == "C" and rows["B"].best_similarity == pytest.approx(0.75)
+    assert rows["A"].best_match == "B" and [m.business_id for m in rows["A"].matches] == ["B", "C"]
+    assert {r.cluster_id for r in rows.values()} == {"A"} and rows["C"].cluster_size == 3
