@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --py-files sparkrec.zip -m sparkrec JOB DATA_DIR [OUTPUT]
+    spark-submit --py-files sparkrec.zip sparkrec/__main__.py JOB DATA_DIR [OUTPUT]
+    python -m sparkrec JOB DATA_DIR [OUTPUT]            (local runs)
 
 ``DATA_DIR`` holds the input tables as ``<name>.parquet``.  With ``OUTPUT`` the job
 writes its published files there (CSV predictions, clean and quarantine tables, ...);
