@@ -1,7 +1,7 @@
 """Approximate aggregates for the largest groups: HyperLogLog, quantile sketches, top-k.
 
-All three are single-pass aggregates whose per-group state is bounded (a sketch), so
-the hottest business costs no more memory than any other.
+Per-group state is bounded (a sketch), so the hottest business costs no more memory
+than any other.
 """
 
 from __future__ import annotations
@@ -15,9 +15,26 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_raters(pairs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return pairs.groupBy("business_id").agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("bigint").alias("n_raters_estimate")
+# Below this estimate a business's raters are counted exactly: a sketch's register
+# collisions make an off-by-one a large relative error on a handful of raters.
+EXACT_BELOW = 1000
+
+
+def approx_distinct_raters(pairs: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct raters per business: a HyperLogLog++ sketch, exact for small businesses.
+
+    Every business gets a sketch estimate (fixed memory per group, merged map-side).
+    Businesses estimated below ``exact_below`` raters are then counted exactly from
+    their own rows; those groups are small by construction, and the large ones - where
+    the sketch's relative error is about ``rsd`` - never have their raters gathered.
+    """
+    est = pairs.groupBy("business_id").agg(F.approx_count_distinct("user_id", rsd).alias("e"))
+    small = est.where(F.col("e") < F.lit(exact_below)).select("business_id")
+    exact = pairs.join(small, "business_id", "left_semi").groupBy("business_id").agg(
+        F.count_distinct("user_id").alias("x")
+    )
+    return est.join(exact, "business_id", "left").select(
+        "business_id", F.greatest(F.coalesce("x", "e"), F.lit(1)).cast("bigint").alias("n_raters_estimate")
     )
 
 
