@@ -59,11 +59,12 @@ def centred(r: DataFrame | RatingTables, entity: str) -> DataFrame:
     )
 
 
-def pair_co_sums(pairs: DataFrame, r: DataFrame | RatingTables, entity: str, left: str, right: str) -> DataFrame:
+def pair_co_sums(pairs: DataFrame, r: DataFrame | RatingTables, entity: str, left: str, right: str, fill_missing: bool = True) -> DataFrame:
     """Co-rating count and centred sums for the given (left, right) entity pairs.
 
     Over the raters v of both: ``n_common``, ``sxy = sum c_left*c_right``,
-    ``sxx = sum c_left^2``, ``syy = sum c_right^2``.  Pairs with no common rater get 0s.
+    ``sxx = sum c_left^2``, ``syy = sum c_right^2``.  Pairs with no common rater get 0s
+    (with ``fill_missing=False`` they are left out, for callers that left-join anyway).
     A pair of an entity with itself is allowed.
     """
     t = as_tables(r)
@@ -94,9 +95,15 @@ def pair_co_sums(pairs: DataFrame, r: DataFrame | RatingTables, entity: str, lef
         F.sum(cl * cl).alias("sxx"),
         F.sum(cr * cr).alias("syy"),
     )
-    return pairs.select(left, right).join(sums, [left, right], "left").select(
-        left,
-        right,
+    if not fill_missing:
+        return sums
+    return _zero_filled(pairs.select(left, right).join(sums, [left, right], "left"), [left, right])
+
+
+def _zero_filled(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Missing co-rating sums (no common rater) as zeros."""
+    return df.select(
+        *keep,
         F.coalesce("n_common", F.lit(0)).cast("bigint").alias("n_common"),
         F.coalesce("sxy", F.lit(0.0)).alias("sxy"),
         F.coalesce("sxx", F.lit(0.0)).alias("sxx"),
@@ -162,14 +169,16 @@ def request_pairs(cands: DataFrame, target: str = ITEM) -> DataFrame:
 def _with_pair_stats(cands: DataFrame, r: DataFrame | RatingTables, target: str) -> DataFrame:
     """Candidates joined to their pair sums and the neighbour's mean."""
     t = as_tables(r)
-    stats = pair_co_sums(request_pairs(cands, target), t, target, "target_id", "neighbor_id")
+    sums = pair_co_sums(request_pairs(cands, target), t, target, "target_id", "neighbor_id", fill_missing=False)
     nm = t.means(target).select(F.col("id").alias("neighbor_id"), F.col("m").alias("m_neighbor"))
-    return (
-        cands.join(stats, (cands[target] == stats["target_id"]) & (cands["neighbor_id"] == stats["neighbor_id"]))
-        .drop(stats["neighbor_id"])
-        .drop("target_id")
-        .join(nm, "neighbor_id")
+    # Fresh key names: the sums derive from the candidates, so their key columns would
+    # otherwise be the same attributes and the join condition ambiguous.
+    keyed = sums.select(
+        F.col("target_id").alias("_pair_t"), F.col("neighbor_id").alias("_pair_n"), "n_common", "sxy", "sxx", "syy"
     )
+    cond = (F.col(target) == F.col("_pair_t")) & (F.col("neighbor_id") == F.col("_pair_n"))
+    joined = cands.join(keyed, cond, "left")
+    return _zero_filled(joined, list(cands.columns)).join(nm, "neighbor_id")
 
 
 def positive_weights(cands: DataFrame, r: DataFrame | RatingTables, target: str = ITEM) -> DataFrame:
