@@ -14,8 +14,9 @@ Scale notes.
   (business, user); rater arrays are never shipped per pair.
 * ``exact_similar_pairs`` is a prefix-filtered set-similarity join: with raters
   ordered from rarest to most frequent, two sets with Jaccard >= t must share a rater
-  among the first ``n - ceil(t*n) + 1`` of each, and their sizes must be within a
-  factor t.  Frequent raters fall at the end of every set, so the pairs that a heavy
+  among the first ``n - ceil(t*n) + 1`` of each, their sizes must be within a factor
+  t, and the overlap still reachable from the shared rater's positions must suffice
+  (the positional filter).  Frequent raters fall at the end of every set, so the pairs that a heavy
   user would generate by a plain self-join are never formed.
 """
 
@@ -241,16 +242,22 @@ def prefix_filter_candidates(pairs: DataFrame, threshold: float = THRESHOLD) ->
     sizes = business_sizes(pairs)
     ranked = dense_rank_within(keyed.select("business_id", "user_id", "_key"), ["business_id"], "_key")
     prefix_len = F.col("n_raters") - F.ceil(F.lit(threshold) * F.col("n_raters")) + 1
-    prefix = ranked.join(sizes, "business_id").where(F.col("pos") < prefix_len).select("business_id", "user_id", "n_raters")
-    a = prefix.select(F.col("business_id").alias("business_id_1"), "user_id", F.col("n_raters").alias("n_1"))
-    b = prefix.select(F.col("business_id").alias("business_id_2"), "user_id", F.col("n_raters").alias("n_2"))
+    prefix = ranked.join(sizes, "business_id").where(F.col("pos") < prefix_len).select("business_id", "user_id", "n_raters", "pos")
+    a = prefix.select(F.col("business_id").alias("business_id_1"), "user_id", F.col("n_raters").alias("n_1"), F.col("pos").alias("p_1"))
+    b = prefix.select(F.col("business_id").alias("business_id_2"), "user_id", F.col("n_raters").alias("n_2"), F.col("pos").alias("p_2"))
     t = F.lit(threshold)
+    # Positional filter: counting from this shared rater, the overlap is at most 1 plus
+    # the shorter remaining suffix, and Jaccard >= t needs an overlap of at least
+    # t / (1 + t) * (n_1 + n_2).  The first rater a true pair shares always passes.
+    needed = F.ceil(t / (F.lit(1.0) + t) * (F.col("n_1") + F.col("n_2")) - F.lit(1e-9))
+    reachable = F.lit(1) + F.least(F.col("n_1") - F.col("p_1") - 1, F.col("n_2") - F.col("p_2") - 1)
     return (
         a.join(b, "user_id")
         .where(
             (F.col("business_id_1") < F.col("business_id_2"))
             & (F.col("n_2") >= t * F.col("n_1"))
             & (F.col("n_1") >= t * F.col("n_2"))
+            & (reachable >= needed)
         )
         .select("business_id_1", "business_id_2")
         .distinct()
