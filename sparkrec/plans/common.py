@@ -37,4 +37,5 @@ def training_tables(spark: SparkSession, data_dir: str) -> RatingTables:
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating requests, read with their declared schema."""
     return read_requests(spark, data_dir)

@@ -10,10 +10,12 @@ from sparkrec.sources.tables import read_business_feed, read_businesses
 
 
 def parse_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed change rows of the well-formed feed lines."""
     return feed.parse_business_feed(read_business_feed(spark, data_dir))
 
 
 def quarantined_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines that are not well-formed changes, with the reason."""
     return feed.quarantined_business_feed(read_business_feed(spark, data_dir))
 
 

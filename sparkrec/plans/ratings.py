@@ -22,36 +22,45 @@ def ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def quarantined_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid raw rating rows, one per review_id, with the first failing test as the reason."""
     return ratings_ingest.quarantined_ratings(read_ratings(spark, data_dir))
 
 
 def rating_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows and distinct reviews per validation outcome (all five outcomes, zeros included)."""
     return ratings_ingest.rating_validation_report(read_ratings(spark, data_dir))
 
 
 def effective_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R: one current rating per (user, business), with the kept review and the review count."""
     return training_ratings(spark, data_dir)
 
 
 def user_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and mean stars of every user in R."""
     return ops.user_means(training_ratings(spark, data_dir))
 
 
 def business_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and mean stars of every business in R."""
     return ops.business_means(training_ratings(spark, data_dir))
 
 
 def supported_businesses(spark: SparkSession, data_dir: str, min_raters: int = 23) -> DataFrame:
+    """Businesses with at least ``min_raters`` raters in R, the neighbours of the residual method."""
     return ops.supported_businesses(training_ratings(spark, data_dir), min_raters)
 
 
 def user_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's map from business to current stars."""
     return ops.user_rating_vectors(training_ratings(spark, data_dir))
 
 
 def business_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's map from rater to current stars."""
     return ops.business_rating_vectors(training_ratings(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R split into train and validation by holding out each active user's latest rating."""
     return ops.holdout_split(training_ratings(spark, data_dir))

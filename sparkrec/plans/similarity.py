@@ -14,31 +14,38 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense 0-based index of every interacting user in id order."""
     return ops.user_index(_pairs(spark, data_dir))
 
 
 def business_rater_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raters of every business, sorted, with their count."""
     return ops.business_rater_sets(_pairs(spark, data_dir))
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-value MinHash signature of each business's rater set."""
     pairs = _pairs(spark, data_dir)
     return ops.minhash_signatures(pairs, ops.user_index(pairs))
 
 
 def lsh_band_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signatures cut into 15 bands of 2 values."""
     return ops.lsh_band_buckets(minhash_signatures(spark, data_dir))
 
 
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business pairs sharing a bucket in the same band, with the number of such bands."""
     return ops.lsh_candidate_pairs(lsh_band_buckets(spark, data_dir))
 
 
 def lsh_candidate_pairs_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs sharing a band key in any bands."""
     return ops.lsh_candidate_pairs_unscoped(lsh_band_buckets(spark, data_dir))
 
 
 def candidate_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Jaccard similarity of every candidate pair."""
     pairs = _pairs(spark, data_dir)
     bands = ops.lsh_band_buckets(ops.minhash_signatures(pairs, ops.user_index(pairs)))
     return ops.pair_overlap(ops.lsh_candidate_pairs(bands), pairs)
@@ -60,16 +67,19 @@ def approx_similar_businesses(spark: SparkSession, data_dir: str, seed: int = 20
 
 
 def exact_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every business pair with Jaccard >= 0.5, found without hashing."""
     return ops.exact_similar_pairs(_pairs(spark, data_dir))
 
 
 def lsh_missed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar pairs the banded search missed."""
     pairs = _pairs(spark, data_dir)
     found = ops.minhash_similar_pairs(pairs, ops.minhash_signatures(pairs, ops.user_index(pairs)))
     return ops.exact_similar_pairs(pairs).join(found, ["business_id_1", "business_id_2"], "left_anti")
 
 
 def similar_business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of businesses linked by similar pairs."""
     return ops.connected_components(ops.exact_similar_pairs(_pairs(spark, data_dir)))
 
 
