@@ -22,14 +22,13 @@ Scale notes.
 
 from __future__ import annotations
 
-import math
 import random
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec.functions.expressions import is_present_id
-from sparkrec.session import cut_lineage
+from sparkrec.operators.components import connected_components
 
 NUM_HASHES = 30
 ROWS_PER_BAND = 2
@@ -241,7 +240,7 @@ def prefix_filter_candidates(pairs: DataFrame, threshold: float = THRESHOLD) ->
     keyed = pairs.join(freq, "user_id").withColumn("_key", order_key)
     sizes = business_sizes(pairs)
     ranked = dense_rank_within(keyed.select("business_id", "user_id", "_key"), ["business_id"], "_key")
-    prefix_len = F.col("n_raters") - F.ceil(F.lit(threshold) * F.col("n_raters")) + 1
+    prefix_len = F.col("n_raters") - F.ceil(F.lit(threshold) * F.col("n_raters") - F.lit(1e-9)) + 1
     prefix = ranked.join(sizes, "business_id").where(F.col("pos") < prefix_len).select("business_id", "user_id", "n_raters", "pos")
     a = prefix.select(F.col("business_id").alias("business_id_1"), "user_id", F.col("n_raters").alias("n_1"), F.col("pos").alias("p_1"))
     b = prefix.select(F.col("business_id").alias("business_id_2"), "user_id", F.col("n_raters").alias("n_2"), F.col("pos").alias("p_2"))
@@ -255,8 +254,8 @@ def prefix_filter_candidates(pairs: DataFrame, threshold: float = THRESHOLD) ->
         a.join(b, "user_id")
         .where(
             (F.col("business_id_1") < F.col("business_id_2"))
-            & (F.col("n_2") >= t * F.col("n_1"))
-            & (F.col("n_1") >= t * F.col("n_2"))
+            & (F.col("n_2") >= t * F.col("n_1") - F.lit(1e-9))
+            & (F.col("n_1") >= t * F.col("n_2") - F.lit(1e-9))
             & (reachable >= needed)
         )
         .select("business_id_1", "business_id_2")
@@ -281,45 +280,16 @@ def minhash_similar_pairs(pairs: DataFrame, signatures: DataFrame, threshold: fl
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every node of an undirected edge list with the smallest node id of its component.
-
-    Min-label propagation: each round, a node takes the smallest label among itself and
-    its neighbours.  The loop runs on the cluster; the driver only reads the number of
-    changed labels per round.  Lineage is cut every round with ``checkpoint()`` into
-    the session's checkpoint folder, so a lost executor never recomputes from scratch.
-    """
-    both = edges.select(F.col("business_id_1").alias("src"), F.col("business_id_2").alias("dst")).unionByName(
-        edges.select(F.col("business_id_2").alias("src"), F.col("business_id_1").alias("dst"))
-    )
-    both = cut_lineage(both)
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    labels = cut_lineage(labels)
-    for _ in range(max_iterations):
-        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.min("label").alias("nl"))
-        updated = labels.join(incoming.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_chg")
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("_chg")).count()
-        labels = updated.drop("_chg")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("business_id"), F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
+def business_clusters(pairs: DataFrame) -> DataFrame:
+    """Cluster of every business that occurs in the pairs: the smallest business id it is
+    linked to, directly or through others, and the cluster's size."""
+    labels = connected_components(pairs, "business_id_1", "business_id_2")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("business_id"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("bigint")
     )
 
 
-def band_count(num_hashes: int = NUM_HASHES, rows: int = ROWS_PER_BAND) -> int:
-    return num_hashes // rows
-
-
-def candidate_probability(similarity: float, num_hashes: int = NUM_HASHES, rows: int = ROWS_PER_BAND) -> float:
-    """Chance that a pair with the given Jaccard shares at least one band."""
-    return 1.0 - math.pow(1.0 - similarity**rows, band_count(num_hashes, rows))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 INTERACTIONS_SQL = """
@@ -421,7 +391,7 @@ def similar_business_report(pairs: DataFrame, threshold: float = THRESHOLD) -> D
     entry = F.struct((-F.col("similarity")).alias("neg"), F.col("match_id").alias("business_id"), F.col("similarity"))
     lists = both.groupBy("business_id").agg(F.sort_array(F.collect_list(entry)).alias("_m"))
     matches = F.transform("_m", lambda e: F.struct(e["business_id"].alias("business_id"), e["similarity"].alias("similarity")))
-    clusters = connected_components(exact)
+    clusters = business_clusters(exact)
     return lists.join(clusters, "business_id").select(
         "business_id",
         matches.alias("matches"),

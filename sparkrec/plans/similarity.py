@@ -80,7 +80,7 @@ def lsh_missed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of businesses linked by similar pairs."""
-    return ops.connected_components(ops.exact_similar_pairs(_pairs(spark, data_dir)))
+    return ops.business_clusters(ops.exact_similar_pairs(_pairs(spark, data_dir)))
 
 
 def similar_business_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,13 +43,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, lineage cuts and staged tables go below it, so that every
-    executor (and a restarted driver) sees them.  The setting is read from the session;
-    it is an error to run a job that needs it without one.
+    executor (and a restarted driver) sees them.  A session in a single local process has
+    only one machine to share with, so there an unset folder becomes a new temporary one;
+    on a cluster an unset folder is an error.
     """
     path = configured_shared_dir(spark)
-    if not path:
+    if path:
+        return path
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkrec-"))
+    return configured_shared_dir(spark)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -72,21 +78,12 @@ def materialize(df, purpose: str):
     lineage is cut, so a lost executor never replays the upstream stages.
     """
     spark = df.sparkSession
-    if not configured_shared_dir(spark):
-        return df
     path = run_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def cut_lineage(df):
-    """Reliable ``checkpoint()`` into the shared folder (not a local checkpoint).
-
-    Without a configured shared folder the plan is returned as it is, so results are
-    unchanged and only the lineage stays long.
-    """
-    spark = df.sparkSession
-    if not configured_shared_dir(spark):
-        return df
-    ensure_checkpoint_dir(spark)
+    """Reliable ``checkpoint()`` into the shared folder (not a local checkpoint)."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()

@@ -93,10 +93,17 @@ def test_dense_rank_is_gapless_across_ranges(spark):
 
 def test_connected_components(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y"), ("c", "d")], "business_id_1 string, business_id_2 string")
-    got = {r.business_id: (r.cluster_id, r.cluster_size) for r in sim.connected_components(edges).collect()}
+    got = {r.business_id: (r.cluster_id, r.cluster_size) for r in sim.business_clusters(edges).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "x": ("x", 2), "y": ("x", 2)}
 
 
+def test_long_chain_is_one_cluster(spark):
+    order = [f"n{k * 67 % 150:03d}" for k in range(150)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "business_id_1 string, business_id_2 string")
+    rows = sim.business_clusters(edges).collect()
+    assert len(rows) == 150 and {(r.cluster_id, r.cluster_size) for r in rows} == {("n000", 150)}
+
+
 def test_similar_business_report(spark):
     sets = {"A": {"u1", "u2"}, "B": {"u1", "u2", "u3"}, "C": {"u1", "u2", "u3", "u4"}, "D": {"u9"}}
     rows = {r.business_id: r for r in sim.similar_business_report(_pairs(spark, sets)).collect()}
