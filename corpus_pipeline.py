@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkrec.llm import mixing, quality, simhash
+from sparkrec.llm import languages, mixing, packing, quality, simhash
 from sparkrec.session import materialize
 
 
+def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents in a language that the labelled ones teach."""
+    return languages.keep_known(docs)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that break no quality rule."""
     return quality.keep_good(docs)
@@ -24,10 +31,18 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return mixing.mix(docs)
 
 
+def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pieces of documents that fill training sequences.  The vocabulary is
+    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
+    ("language", known_languages),
     ("quality rules", good_documents),
     ("near-duplicates", distinct_documents),
     ("source mix", mixed_documents),
+    ("packing", packed_sequences),
 ]
 
 
