@@ -6,6 +6,7 @@ single scan without shuffles or user functions.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,7 +111,7 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
     def ratio(a: str, b: str) -> Column:
         return F.when(F.col(b) > 0, F.col(a) / F.col(b))
 
-    return d.select(
+    measured = d.select(
         *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ratio("word_chars", "n_words").alias("mean_word_chars"),
         ratio("n_symbols", "word_chars").alias("symbol_ratio"),
@@ -118,6 +119,9 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
         ratio("n_dup_lines", "_n_lines").alias("dup_line_ratio"),
         ratio("n_repeat_words", "n_words").alias("repeat_ratio"),
     )
+    # The optimizer would move a filter on a measure below all of the steps above, and copy
+    # each step's expressions into the next.  It moves none below an observed plan.
+    return measured.observe(f"document-quality-{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("documents"))
 
 
 def judge(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
