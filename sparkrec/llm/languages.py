@@ -28,6 +28,8 @@ SAMPLE_PER_LANGUAGE = 400
 SAMPLE_CHARS = 1000
 EPOCHS, STEP, DECAY = 40, 0.5, 1e-4
 UNKNOWN = "und"
+# Distinct words whose features are in memory at once.
+WORDS_AT_ONCE = 10_000
 # Documents whose language is less certain than this are rejected by ``keep_known``.
 MIN_SCORE = 0.35
 
@@ -161,7 +163,8 @@ def label_words(texts: pa.Array, model: Model) -> tuple[pa.Array, np.ndarray, np
     each language."""
     flat, counts = words_of(texts)
     coded = flat.dictionary_encode()
-    emissions = _emissions(model.weights, *word_features(coded.dictionary))
+    parts = [coded.dictionary.slice(k, WORDS_AT_ONCE) for k in range(0, len(coded.dictionary), WORDS_AT_ONCE)]
+    emissions = np.concatenate([_emissions(model.weights, *word_features(p)) for p in parts or [coded.dictionary]])
     run, step, n_runs = _runs(counts)
     if not len(flat):
         return coded, counts, np.empty((0, len(model.languages)), np.float32)

@@ -8,6 +8,7 @@ best unused neighbours, and they fill the sequence; what does not fit opens the
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -25,11 +26,11 @@ from sparkrec.session import materialize
 SEQUENCE_TOKENS = 4096
 # Appended to every document.
 END_ID = 2
-# Tokens of a shard; with its index it takes some 100 MB of a worker.
-SHARD_TOKENS = 1 << 20
+# Tokens of a shard; with its index it takes some 50 MB of a worker.
+SHARD_TOKENS = 1 << 19
 K1, B = 1.2, 0.75
 # Words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -42,24 +43,62 @@ class Corpus(NamedTuple):
     frequencies: np.ndarray
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> pa.Array:
-    """Each text's ids and END_ID, as little-endian unsigned 32-bit integers.
+class Encoder:
+    """Ids of words, remembered from one batch to the next.
 
-    No token spans white space, so every distinct word is encoded once.
+    The tokenizer must treat white space as a boundary and keep letters apart from other
+    characters.  Then a word without the punctuation that follows it, in lower case, stands
+    for many, and words of letters are encoded together: the last token of each has the
+    end-of-word suffix.
     """
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.final = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.final[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        letters = [w for w in words if w.isalpha()]
+        joined = self._ids(["\n".join(letters[k : k + 100]) for k in range(0, len(letters), 100)])
+        ids = np.concatenate([*joined, np.zeros(0, "<u4")])
+        ends = np.flatnonzero(self.final[ids]) + 1
+        if len(ends) == len(letters):
+            data, ends = ids.tobytes(), (ends * 4).tolist()
+            self.known.update((w, data[a:b]) for w, a, b in zip(letters, [0, *ends], ends))
+        rest = [w for w in words if w not in self.known]
+        self.known.update((w, ids.tobytes()) for w, ids in zip(rest, self._ids(rest)))
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as little-endian unsigned 32-bit integers."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        parts = []
+        for word in words:
+            stem = word.rstrip(string.punctuation)
+            if stem.isalpha():
+                parts.append((stem.lower() if stem.isascii() else stem, word[len(stem) :]))
+            else:
+                parts.append((word, ""))
+        self.known[""] = b""
+        self._learn([w for w in {part for pair in parts for part in pair} if w not in self.known])
+        return [self.known[stem] + self.known[tail] for stem, tail in parts]
+
+
+def _encode(texts: pa.Array, encoder: Encoder) -> pa.Array:
+    """Each text's ids and END_ID, as little-endian unsigned 32-bit integers."""
     flat, counts = words_of(texts)
     coded = flat.dictionary_encode()
-    words = coded.dictionary.to_pylist()
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    new = [w for w in words if w not in known]
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(found.ids, "<u4").tobytes()
-    parts = [*[known[w] for w in words], np.array([END_ID], "<u4").tobytes()]
+    parts = [*encoder.encode(coded.dictionary.to_pylist()), np.array([END_ID], "<u4").tobytes()]
     pool, sizes = np.frombuffer(b"".join(parts), "<u4"), np.array([len(p) // 4 for p in parts])
     # The end of each text counts as one more word.
     ends = np.cumsum(counts + 1) - 1
-    codes = np.full(len(flat) + len(counts), len(words))
+    codes = np.full(len(flat) + len(counts), len(parts) - 1)
     codes[np.delete(np.arange(len(codes)), ends)] = coded.indices.to_numpy()
     taken = sizes[codes]
     upto = np.cumsum(taken)
@@ -75,10 +114,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, known = Tokenizer.from_str(shared.value), {}
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        for batch in slices(batches, "text"):
-            ids = _encode(batch.column("text"), tokenizer, known)
+        encoder = Encoder(shared.value)
+        for batch in slices(batches, "text", 4 << 20):
+            ids = _encode(batch.column("text"), encoder)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
