@@ -30,7 +30,7 @@ END_ID = 2
 SHARD_TOKENS = 1 << 19
 K1, B = 1.2, 0.75
 # Words whose ids a worker remembers.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 250_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -44,7 +44,8 @@ class Corpus(NamedTuple):
 
 
 class Encoder:
-    """Ids of words, remembered from one batch to the next.
+    """Ids of words.  A worker keeps the encoder that it was sent, so the first
+    REMEMBERED_WORDS words that it meets, among them the frequent ones, are encoded once.
 
     The tokenizer must treat white space as a boundary and keep letters apart from other
     characters.  Then a word without the punctuation that follows it, in lower case, stands
@@ -63,21 +64,21 @@ class Encoder:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
+    def _fresh(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words that are not remembered."""
+        found: dict[str, bytes] = {}
         letters = [w for w in words if w.isalpha()]
         joined = self._ids(["\n".join(letters[k : k + 100]) for k in range(0, len(letters), 100)])
         ids = np.concatenate([*joined, np.zeros(0, "<u4")])
         ends = np.flatnonzero(self.final[ids]) + 1
         if len(ends) == len(letters):
             data, ends = ids.tobytes(), (ends * 4).tolist()
-            self.known.update((w, data[a:b]) for w, a, b in zip(letters, [0, *ends], ends))
-        rest = [w for w in words if w not in self.known]
-        self.known.update((w, ids.tobytes()) for w, ids in zip(rest, self._ids(rest)))
+            found.update((w, data[a:b]) for w, a, b in zip(letters, [0, *ends], ends))
+        rest = [w for w in words if w not in found]
+        return found | {w: ids.tobytes() for w, ids in zip(rest, self._ids(rest))}
 
     def encode(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         parts = []
         for word in words:
             stem = word.rstrip(string.punctuation)
@@ -85,9 +86,12 @@ class Encoder:
                 parts.append((stem.lower() if stem.isascii() else stem, word[len(stem) :]))
             else:
                 parts.append((word, ""))
-        self.known[""] = b""
-        self._learn([w for w in {part for pair in parts for part in pair} if w not in self.known])
-        return [self.known[stem] + self.known[tail] for stem, tail in parts]
+        known = self.known
+        fresh = self._fresh([w for w in {part for pair in parts for part in pair} if w not in known])
+        out = [(known.get(stem) or fresh[stem]) + (known.get(tail) or fresh[tail] if tail else b"") for stem, tail in parts]
+        if len(known) < REMEMBERED_WORDS:
+            known.update(fresh)
+        return out
 
 
 def _encode(texts: pa.Array, encoder: Encoder) -> pa.Array:
@@ -110,13 +114,12 @@ def _encode(texts: pa.Array, encoder: Encoder) -> pa.Array:
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, 32 bits each) of every document; null text is empty."""
     with open(tokenizer_file, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast(Encoder(f.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(shared.value)
-        for batch in slices(batches, "text", 4 << 20):
-            ids = _encode(batch.column("text"), encoder)
+        for batch in slices(batches, "text"):
+            ids = _encode(batch.column("text"), shared.value)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
