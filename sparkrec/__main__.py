@@ -37,9 +37,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session()
     fn = registry[args.job]
-    params = list(inspect.signature(fn).parameters)
-    if args.output and len(params) > 2:
-        df = fn(spark, args.data_dir, args.output)
+    publishes = {"output_path", "output_dir", "model_path"} & set(inspect.signature(fn).parameters)
+    if args.output and publishes:
+        fn(spark, args.data_dir, **{publishes.pop(): args.output})
     else:
         df = fn(spark, args.data_dir)
         df.write.mode("overwrite").parquet(args.output or run_dir(spark, args.job))

@@ -9,33 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# A sketch has 2^14 registers: a standard error of 0.8% for large counts, less for small ones.
+SKETCH_BITS = 14
 # Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
 
-# Below this estimate a business's raters are counted exactly: a sketch's register
-# collisions make an off-by-one a large relative error on a handful of raters.
-EXACT_BELOW = 1000
-
-
-def approx_distinct_raters(pairs: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct raters per business: a HyperLogLog++ sketch, exact for small businesses.
-
-    Every business gets a sketch estimate (fixed memory per group, merged map-side).
-    Businesses estimated below ``exact_below`` raters are then counted exactly from
-    their own rows; those groups are small by construction, and the large ones - where
-    the sketch's relative error is about ``rsd`` - never have their raters gathered.
-    """
-    est = pairs.groupBy("business_id").agg(F.approx_count_distinct("user_id", rsd).alias("e"))
-    small = est.where(F.col("e") < F.lit(exact_below)).select("business_id")
-    exact = pairs.join(small, "business_id", "left_semi").groupBy("business_id").agg(
-        F.count_distinct("user_id").alias("x")
-    )
-    return est.join(exact, "business_id", "left").select(
-        "business_id", F.greatest(F.coalesce("x", "e"), F.lit(1)).cast("bigint").alias("n_raters_estimate")
-    )
+def approx_distinct_raters(pairs: DataFrame) -> DataFrame:
+    """Distinct raters per business from one HyperLogLog sketch each, merged map-side."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
+    return pairs.groupBy("business_id").agg(estimate.cast("bigint").alias("n_raters_estimate"))
 
 
 def approx_rating_quantiles(r: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -45,15 +28,12 @@ def approx_rating_quantiles(r: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def approx_top_businesses(valid_rows: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` businesses with the most valid rating rows, from one scan.
+def approx_top_businesses(ratings: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` businesses with the most reviews; ``ratings`` has one row per review.
 
-    Counts are per valid raw row, partially aggregated on the map side, so only one
-    count per business and task is shuffled; re-delivered copies (a small share of
-    rows) are the only source of over-count.  The final top ``n`` is a take-ordered
-    (per-partition top ``n``, then a merge).
+    The final top ``n`` is a take-ordered (per-partition top ``n``, then a merge).
     """
-    counts = valid_rows.groupBy("business_id").agg(F.count(F.lit(1)).alias("count_estimate"))
+    counts = ratings.groupBy("business_id").agg(F.count(F.lit(1)).alias("count_estimate"))
     top = counts.orderBy(F.col("count_estimate").desc(), F.col("business_id")).limit(n)
     w = Window.orderBy(F.col("count_estimate").desc(), F.col("business_id"))
     return top.select("business_id", "count_estimate", F.row_number().over(w).cast("int").alias("rank"))

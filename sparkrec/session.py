@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A feed line that repeats a key is still JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state (one entry per user-business pair for the current ratings) lives
     # in RocksDB on local disk rather than on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -70,8 +70,10 @@ def classify_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     'missing_business_id'.  Streams pass ``dedupe=False``: their merge is idempotent,
     so repeated lines need no unbounded de-duplication state.
     """
-    v = F.try_parse_json("line")
-    rows = (feed.dropDuplicates(["feed_id"]) if dedupe else feed).withColumn("_v", v)
+    # As the only element of a list, a line cannot hide text or objects behind the first.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
+    one = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    rows = (feed.dropDuplicates(["feed_id"]) if dedupe else feed).withColumn("_v", F.when(one, F.try_variant_get(listed, "$[0]", "variant")))
     top = F.schema_of_variant(F.col("_v"))
     bid_type = _type(F.col("_v"), "$.business_id")
     bid = F.variant_get(F.col("_v"), "$.business_id", "string")

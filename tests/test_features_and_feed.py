@@ -98,3 +98,13 @@ def test_upsert_laws(spark):
     assert [v.name for v in a] == ["old", "mid", "mid", None]
     assert [v.stars for v in a] == [3.0, 1.0, 4.5, 4.5]
     assert a[0].valid_to == a[1].valid_from and a[-1].valid_to is None and a[0].feed_id is None
+
+
+def test_a_line_is_exactly_one_object(spark):
+    # Malformed lines made up for the test.
+    lines = ['{"business_id":"A"} trailing', '{"business_id":"A"}{"business_id":"B"}', '{"business_id":"A"},{"business_id":"B"}', "null", "", '{"business_id":"A"}']
+    from sparkrec.sources.feed import classify_feed
+
+    table = spark.createDataFrame(list(enumerate(lines)), "feed_id long, line string")
+    got = [r.reason for r in classify_feed(table).orderBy("feed_id").collect()]
+    assert got == ["not_json", "not_json", "not_json", "not_object", "not_json", None]

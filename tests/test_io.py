@@ -65,3 +65,17 @@ def test_exclude_self_option(spark):
     without = weighted_average_cf(q, r, exclude_self=True).first().prediction
     assert with_self == pytest.approx((3 + 2 * 0.948683) / 1.948683, abs=1e-6)
     assert without == pytest.approx(2.0)
+
+
+def test_every_part_of_a_csv_reads_back_complete(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("'u' || id AS user_id", "'b' || id AS business_id", "id / 7 AS prediction", "id AS request_seq")
+    path = str(tmp_path / "parts")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        csv_io.write_predictions(rows.repartition(8), path, order_by=["request_seq"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = list((tmp_path / "parts").glob("part-*"))
+    assert len(parts) > 3 and all(p.read_text().startswith("user_id, business_id, prediction\n") for p in parts)
+    back = csv_io.read_output_csv(spark, path, csv_io.PREDICTION_HEADER, [T.StringType(), T.StringType(), T.DoubleType()])
+    assert back.count() == 1000
