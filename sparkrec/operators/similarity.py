@@ -3,10 +3,10 @@
 Scale notes.
 
 * ``dense_rank_within`` numbers rows by a key inside groups without sorting a whole
-  group in one task: the key space is cut into ranges by boundaries sampled with a
-  fixed seed (a bounded sample is all that reaches the driver), rows are numbered
-  inside each (group, range), and per-range counts give each range's offset.  The
-  global user index is the case of a single group.
+  group in one task: Spark's range partitioning cuts the rows into key ranges, rows are
+  numbered inside each (group, range), and per-range counts give each range's offset.
+  The plan has the same size for any number of ranges.  The global user index is the
+  case of a single group.
 * Signatures are one hash aggregate per business with 30 ``min`` aggregates, partially
   aggregated on the map side, so the hottest business costs no more than a scan.
 * Candidate pairs are verified with ``pair_overlap``, which expands each pair by the
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.functions.expressions import is_present_id
 from sparkrec.operators.components import connected_components
+from sparkrec.session import materialize
 
 NUM_HASHES = 30
 ROWS_PER_BAND = 2
@@ -60,49 +61,22 @@ def interactions(raw: DataFrame) -> DataFrame:
     return raw.where(is_present_id("user_id") & is_present_id("business_id")).select("user_id", "business_id").distinct()
 
 
-def _range_boundaries(df: DataFrame, key: str, n_ranges: int, seed: int = 17) -> list:
-    """About ``n_ranges - 1`` ascending key boundaries from a fixed-seed sample."""
-    total = df.count()
-    if total == 0 or n_ranges <= 1:
-        return []
-    per_range = 64
-    fraction = min(1.0, per_range * n_ranges / total)
-    sample = sorted(v[0] for v in df.select(key).sample(False, fraction, seed).collect() if v[0] is not None)
-    step = max(1, len(sample) // n_ranges)
-    return sorted(set(sample[step::step]))
-
-
-def _bucket_of(key: F.Column, boundaries: list, base: int = 0) -> F.Column:
-    """Index of the key range holding ``key``: the number of boundaries <= key.
-
-    A balanced ``CASE WHEN`` search tree over the sorted boundaries, so each row costs
-    about log2(len(boundaries)) comparisons inside generated code.
-    """
-    if not boundaries:
-        return F.lit(base)
-    mid = len(boundaries) // 2
-    return F.when(
-        key >= F.lit(boundaries[mid]), _bucket_of(key, boundaries[mid + 1:], base + mid + 1)
-    ).otherwise(_bucket_of(key, boundaries[:mid], base))
-
-
 def dense_rank_within(df: DataFrame, group_cols: list[str], key: str, n_ranges: int | None = None) -> DataFrame:
     """Add ``pos``: the 0-based position of each row by ``key`` within its group.
 
     ``key`` must be unique within a group.  No task sorts more than one key range of
     one group.
     """
-    spark = df.sparkSession
-    n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    boundaries = _range_boundaries(df, key, n_ranges)
-    b = df.withColumn("_bucket", _bucket_of(F.col(key), boundaries))
-    rn = F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(key)) - 1
-    b = b.withColumn("_rn", rn)
-    counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    offset_w = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(offset_w), F.lit(0))).drop("_cnt")
-    return b.join(offsets, [*group_cols, "_bucket"]).withColumn("pos", F.col("_off") + F.col("_rn")).drop(
-        "_bucket", "_rn", "_off"
+    by = [*group_cols, key]
+    ranged = df.repartitionByRange(n_ranges, *by) if n_ranges else df.repartitionByRange(*by)
+    # Written once, so that numbering and counting see the same ranges.
+    b = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranked")
+    rn = F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(key)) - 1
+    counts = b.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    return b.withColumn("_rn", rn).join(offsets, [*group_cols, "_range"]).withColumn("pos", F.col("_off") + F.col("_rn")).drop(
+        "_range", "_rn", "_off"
     )
 
 
