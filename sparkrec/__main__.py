@@ -6,6 +6,9 @@
 ``DATA_DIR`` holds the input tables as ``<name>.parquet``.  With ``OUTPUT`` the job
 writes its published files there (CSV predictions, clean and quarantine tables, ...);
 otherwise its result is written as Parquet to ``<spark.checkpoint.dir>/sparkrec/...``.
+
+``--ratings`` and ``--requests`` (CSV: user_id,business_id,stars) and ``--reviewers`` and
+``--businesses`` (JSON lines) are first loaded into ``DATA_DIR`` as tables it lacks.
 """
 
 from __future__ import annotations
@@ -15,8 +18,10 @@ import inspect
 
 from sparkrec.plans import features, models, neighborhood, profiles, ratings, reports, requests, similarity
 from sparkrec.session import build_session, run_dir
+from sparkrec.sources.csv_io import load_files
 
 MODULES = [ratings, requests, neighborhood, similarity, features, models, reports, profiles]
+FILE_INPUTS = ["ratings", "requests", "reviewers", "businesses"]
 
 
 def jobs() -> dict:
@@ -34,8 +39,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("data_dir")
     parser.add_argument("output", nargs="?")
+    for table in FILE_INPUTS:
+        parser.add_argument(f"--{table}")
     args = parser.parse_args(argv)
     spark = build_session()
+    load_files(spark, args.data_dir, **{table: getattr(args, table) for table in FILE_INPUTS})
     fn = registry[args.job]
     publishes = {"output_path", "output_dir", "model_path"} & set(inspect.signature(fn).parameters)
     if args.output and publishes:
