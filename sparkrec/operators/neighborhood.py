@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from sparkrec.functions.expressions import clamp, round9
 from sparkrec.operators.ratings import EFFECTIVE_RATINGS_SQL, RatingTables, as_tables
 from sparkrec.operators.requests import REQUESTS_WITH_MEANS_SQL, cold_start_score, requests_with_means
+from sparkrec.session import materialize
 
 ITEM, USER = "business_id", "user_id"
 
@@ -46,37 +47,39 @@ def _other(col: str) -> str:
     return USER if col == ITEM else ITEM
 
 
-def _rows(r: DataFrame | RatingTables) -> DataFrame:
-    return r.r if isinstance(r, RatingTables) else r
+def _of(value: str, entity: str) -> str:
+    """Column of R, or of a request, with the number (``n``) or mean (``m``) of an entity's ratings."""
+    return f"{value}_business" if entity == ITEM else f"{value}_user"
 
 
 def centred(r: DataFrame | RatingTables, entity: str) -> DataFrame:
     """``(id, rater, c)``: every R row with its stars minus the entity's overall mean."""
-    t = as_tables(r)
-    means = t.means(entity)
-    return t.r.join(means, t.r[entity] == means["id"]).select(
-        F.col("id"), F.col(_other(entity)).alias("rater"), (F.col("stars") - F.col("m")).alias("c")
+    return as_tables(r).rated.select(
+        F.col(entity).alias("id"), F.col(_other(entity)).alias("rater"), (F.col("stars") - F.col(_of("m", entity))).alias("c")
     )
 
 
-def pair_co_sums(pairs: DataFrame, r: DataFrame | RatingTables, entity: str, left: str, right: str, fill_missing: bool = True) -> DataFrame:
+def pair_co_sums(pairs: DataFrame, r: DataFrame | RatingTables, entity: str, left: str, right: str) -> DataFrame:
     """Co-rating count and centred sums for the given (left, right) entity pairs.
 
     Over the raters v of both: ``n_common``, ``sxy = sum c_left*c_right``,
-    ``sxx = sum c_left^2``, ``syy = sum c_right^2``.  Pairs with no common rater get 0s
-    (with ``fill_missing=False`` they are left out, for callers that left-join anyway).
+    ``sxx = sum c_left^2``, ``syy = sum c_right^2``.  Pairs with no common rater get 0s.
     A pair of an entity with itself is allowed.
     """
     t = as_tables(r)
     means = t.means(entity)
+    n_left, n_right = (means.select(F.col("id").alias(c), F.col("n").alias(f"n_{side}")) for c, side in ((left, "left"), (right, "right")))
+    sized = pairs.select(left, right).join(n_left, left).join(n_right, right)
+    sums = _common_sums(sized, t, entity, left, right, "n_left", "n_right")
+    return _zero_filled(pairs.select(left, right).join(sums, [left, right], "left"), [left, right])
+
+
+def _common_sums(pairs: DataFrame, t: RatingTables, entity: str, left: str, right: str, n_left: str, n_right: str) -> DataFrame:
+    """The sums of ``pair_co_sums`` for the pairs with a common rater; ``n_left`` and
+    ``n_right`` name the columns with the number of ratings of each side."""
     cent = centred(t, entity)
-    deg_l = means.select(F.col("id").alias(left), F.col("n").alias("_deg_l"))
-    deg_r = means.select(F.col("id").alias(right), F.col("n").alias("_deg_r"))
-    p = pairs.select(left, right).join(deg_l, left).join(deg_r, right)
-    left_pivot = (F.col("_deg_l") < F.col("_deg_r")) | (
-        (F.col("_deg_l") == F.col("_deg_r")) & (F.col(left) <= F.col(right))
-    )
-    p = p.select(
+    left_pivot = (F.col(n_left) < F.col(n_right)) | ((F.col(n_left) == F.col(n_right)) & (F.col(left) <= F.col(right)))
+    p = pairs.select(
         left,
         right,
         left_pivot.alias("_lp"),
@@ -89,15 +92,12 @@ def pair_co_sums(pairs: DataFrame, r: DataFrame | RatingTables, entity: str, lef
     )
     cl = F.when(F.col("_lp"), F.col("_cp")).otherwise(F.col("_co"))
     cr = F.when(F.col("_lp"), F.col("_co")).otherwise(F.col("_cp"))
-    sums = matched.groupBy(left, right).agg(
+    return matched.groupBy(left, right).agg(
         F.count(F.lit(1)).alias("n_common"),
         F.sum(cl * cr).alias("sxy"),
         F.sum(cl * cl).alias("sxx"),
         F.sum(cr * cr).alias("syy"),
     )
-    if not fill_missing:
-        return sums
-    return _zero_filled(pairs.select(left, right).join(sums, [left, right], "left"), [left, right])
 
 
 def _zero_filled(df: DataFrame, keep: list[str]) -> DataFrame:
@@ -155,22 +155,28 @@ def neighbor_candidates(q: DataFrame, r: DataFrame | RatingTables, target: str =
 
     Item-based (target = business): every business the request's user rated.
     User-based (target = user): every user who rated the requested business.
+    Each neighbour comes with the number and mean of its ratings.
     """
     via = _other(target)
-    nb = _rows(r).select(via, F.col(target).alias("neighbor_id"), F.col("stars").alias("neighbor_rating"))
+    nb = as_tables(r).rated.select(
+        via,
+        F.col(target).alias("neighbor_id"),
+        F.col("stars").alias("neighbor_rating"),
+        F.col(_of("n", target)).alias("n_neighbor"),
+        F.col(_of("m", target)).alias("m_neighbor"),
+    )
     return q.join(nb, via)
 
 
 def request_pairs(cands: DataFrame, target: str = ITEM) -> DataFrame:
-    """Distinct (target id, neighbor id) pairs of known-target candidates."""
-    return cands.select(F.col(target).alias("target_id"), "neighbor_id").distinct()
+    """Distinct (target id, neighbor id) pairs of known-target candidates, with the number
+    of ratings of each."""
+    return cands.select(F.col(target).alias("target_id"), "neighbor_id", F.col(_of("n", target)).alias("n_target"), "n_neighbor").distinct()
 
 
 def _with_pair_stats(cands: DataFrame, r: DataFrame | RatingTables, target: str) -> DataFrame:
-    """Candidates joined to their pair sums and the neighbour's mean."""
-    t = as_tables(r)
-    sums = pair_co_sums(request_pairs(cands, target), t, target, "target_id", "neighbor_id", fill_missing=False)
-    nm = t.means(target).select(F.col("id").alias("neighbor_id"), F.col("m").alias("m_neighbor"))
+    """Candidates joined to their pair sums."""
+    sums = _common_sums(request_pairs(cands, target), as_tables(r), target, "target_id", "neighbor_id", "n_target", "n_neighbor")
     # Fresh key names: the sums derive from the candidates, so their key columns would
     # otherwise be the same attributes and the join condition ambiguous.
     keyed = sums.select(
@@ -178,7 +184,7 @@ def _with_pair_stats(cands: DataFrame, r: DataFrame | RatingTables, target: str)
     )
     cond = (F.col(target) == F.col("_pair_t")) & (F.col("neighbor_id") == F.col("_pair_n"))
     joined = cands.join(keyed, cond, "left")
-    return _zero_filled(joined, list(cands.columns)).join(nm, "neighbor_id")
+    return _zero_filled(joined, list(cands.columns))
 
 
 def positive_weights(cands: DataFrame, r: DataFrame | RatingTables, target: str = ITEM) -> DataFrame:
@@ -187,7 +193,7 @@ def positive_weights(cands: DataFrame, r: DataFrame | RatingTables, target: str
     ``m_t / m_n`` without common raters, 1 for zero variance, else Pearson; rounded to
     9 decimals; non-positive weights are dropped and weights above 1 inverted.
     """
-    m_t = F.col("m_business") if target == ITEM else F.col("m_user")
+    m_t = F.col(_of("m", target))
     denom = F.col("sxx") * F.col("syy")
     raw = round9(
         F.when(F.col("n_common") == 0, m_t / F.col("m_neighbor"))
@@ -226,14 +232,14 @@ def weighted_average_cf(
     ``exclude_self=True`` leaves it out.
     """
     t = as_tables(r)
-    q = requests_with_means(requests, t)
+    q = materialize(requests_with_means(requests, t), "requests")
     known = q.where(F.col("case") == F.lit("both_known"))
     cands = _drop_self(neighbor_candidates(known, t, target), target, exclude_self)
     top = top_k(positive_weights(cands, t, target), k, F.col("weight").desc())
     scores = top.groupBy("request_seq").agg(
         (F.sum(F.col("neighbor_rating") * F.col("weight")) / F.sum("weight")).alias("cf")
     )
-    m_t = F.col("m_business") if target == ITEM else F.col("m_user")
+    m_t = F.col(_of("m", target))
     prediction = F.when(
         F.col("case") == F.lit("both_known"), F.coalesce(clamp(F.col("cf")), m_t)
     ).otherwise(cold_start_score())
@@ -245,10 +251,6 @@ def weighted_average_cf(
 # ---------------------------------------------------------------- damped residual
 
 
-def _supported_ids(r: DataFrame | RatingTables, min_support: int) -> DataFrame:
-    return as_tables(r).means(ITEM).where(F.col("n") >= F.lit(min_support))
-
-
 def support_gated_weights(
     requests: DataFrame,
     r: DataFrame | RatingTables,
@@ -263,11 +265,13 @@ def support_gated_weights(
     zero variance), rounded to 9 decimals.
     """
     t = as_tables(r)
-    q = requests_with_means(requests, t).where(
-        (F.col("n_business") >= F.lit(min_support)) & F.col("m_user").isNotNull()
-    )
-    supported = _supported_ids(t, min_support).select(F.col("id").alias("neighbor_id"))
-    cands = _drop_self(neighbor_candidates(q, t, ITEM), ITEM, exclude_self).join(supported, "neighbor_id", "left_semi")
+    return _gated_weights(requests_with_means(requests, t), t, min_support, min_common, exclude_self)
+
+
+def _gated_weights(q: DataFrame, t: RatingTables, min_support: int, min_common: int, exclude_self: bool) -> DataFrame:
+    """``support_gated_weights`` for requests that already have their means."""
+    q = q.where((F.col("n_business") >= F.lit(min_support)) & F.col("m_user").isNotNull())
+    cands = _drop_self(neighbor_candidates(q, t, ITEM), ITEM, exclude_self).where(F.col("n_neighbor") >= F.lit(min_support))
     denom = F.col("sxx") * F.col("syy")
     weight = round9(
         F.when(F.col("n_common") < F.lit(min_common), F.col("m_business") / F.col("m_neighbor"))
@@ -311,9 +315,10 @@ def residual_cf(
     ``K`` (the number of supported businesses) is a scalar subquery, computed once.
     """
     t = as_tables(r)
-    n_supported = _supported_ids(t, min_support).select(F.count(F.lit(1))).scalar()
-    agg = limited_residual_sums(support_gated_weights(requests, t, min_support, min_common, exclude_self), k)
-    q = requests_with_means(requests, t).join(agg, "request_seq", "left")
+    n_supported = t.businesses.where(F.col("n") >= F.lit(min_support)).select(F.count(F.lit(1))).scalar()
+    known = materialize(requests_with_means(requests, t), "requests")
+    agg = limited_residual_sums(_gated_weights(known, t, min_support, min_common, exclude_self), k)
+    q = known.join(agg, "request_seq", "left")
     supported_item = F.coalesce(F.col("n_business") >= F.lit(min_support), F.lit(False))
     user_known = F.col("m_user").isNotNull()
     damping = F.lit(alpha) * F.coalesce(F.col("c"), F.lit(0)) / n_supported

@@ -57,27 +57,31 @@ def entity_means(r: DataFrame, entity: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RatingTables:
-    """R with its per-user and per-business ``(id, n, m)`` tables, computed once.
+    """R, its per-user and per-business ``(id, n, m)`` tables, and ``rated``: R with the
+    number and mean of its user's and of its business's ratings on every row.
 
-    The neighbourhood operators read the means in several places (request cases,
-    centring, pair degrees, neighbour means); passing this bundle means each table
-    is one aggregate, not one per use.
+    The neighbourhood operators need these values at several steps (centring, pair
+    degrees, neighbour means); carried along, they cost no further joins.
     """
 
     r: DataFrame
     users: DataFrame
     businesses: DataFrame
+    rated: DataFrame
 
     def means(self, entity: str) -> DataFrame:
         return self.businesses if entity == "business_id" else self.users
 
 
 def rating_tables(r: DataFrame, shared: bool = False) -> RatingTables:
-    """Bundle R with its means; ``shared`` writes the means once below the shared folder."""
+    """Bundle R with its means; ``shared`` writes ``rated`` once below the shared folder."""
     users, businesses = entity_means(r, "user_id"), entity_means(r, "business_id")
-    if shared:
-        users, businesses = materialize(users, "user-means"), materialize(businesses, "business-means")
-    return RatingTables(r, users, businesses)
+    rated = (
+        r.select("user_id", "business_id", "stars")
+        .join(users.select(F.col("id").alias("user_id"), F.col("n").alias("n_user"), F.col("m").alias("m_user")), "user_id")
+        .join(businesses.select(F.col("id").alias("business_id"), F.col("n").alias("n_business"), F.col("m").alias("m_business")), "business_id")
+    )
+    return RatingTables(r, users, businesses, materialize(rated, "rated") if shared else rated)
 
 
 def as_tables(r: DataFrame | RatingTables) -> RatingTables:

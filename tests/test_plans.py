@@ -23,3 +23,8 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(similarity.business_rater_sets(spark, sf0001))
     assert "ReadSchema: struct<user_id:string,business_id:string>" in plan
     assert "IsNotNull(user_id)" in plan
+
+
+def test_item_cf_needs_few_joins(spark, sf0001):
+    optimized = neighborhood.item_cf_predictions(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("Join ") <= 8
