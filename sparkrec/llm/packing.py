@@ -15,10 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from sparkrec.llm.text import read_table, slices, words_of
 from sparkrec.session import materialize
@@ -47,68 +48,80 @@ class Encoder:
     """Ids of words.  A worker keeps the encoder that it was sent, so the first
     REMEMBERED_WORDS words that it meets, among them the frequent ones, are encoded once.
 
-    The tokenizer must treat white space as a boundary and keep letters apart from other
-    characters.  Then a word without the punctuation that follows it, in lower case, stands
-    for many, and words of letters are encoded together: the last token of each has the
+    The tokenizer must ignore case, treat white space as a boundary and keep letters apart
+    from other characters.  Then a word without the punctuation that follows it, in lower
+    case, stands for many, and a word of lower-case ASCII letters needs no normalizing and no
+    further splitting.  Such words are encoded many at a time: the last token of each has the
     end-of-word suffix.
     """
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        suffix = self.tokenizer.model.end_of_word_suffix
-        self.final = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.final[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _fresh(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words that are not remembered."""
-        found: dict[str, bytes] = {}
-        letters = [w for w in words if w.isalpha()]
-        joined = self._ids(["\n".join(letters[k : k + 100]) for k in range(0, len(letters), 100)])
-        ids = np.concatenate([*joined, np.zeros(0, "<u4")])
-        ends = np.flatnonzero(self.final[ids]) + 1
-        if len(ends) == len(letters):
-            data, ends = ids.tobytes(), (ends * 4).tolist()
-            found.update((w, data[a:b]) for w, a, b in zip(letters, [0, *ends], ends))
-        rest = [w for w in words if w not in found]
-        return found | {w: ids.tobytes() for w, ids in zip(rest, self._ids(rest))}
-
-    def encode(self, words: list[str]) -> list[bytes]:
+        self.full, self.letters = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        self.full.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.letters.normalizer, self.letters.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
+        suffix = self.full.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("the tokenizer has no end-of-word suffix")
+        self.final = np.zeros(self.full.get_vocab_size(), bool)
+        self.final[[i for token, i in self.full.get_vocab().items() if token.endswith(suffix)]] = True
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _letter_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Ids of words of lower-case ASCII letters."""
+        lots = pa.ListArray.from_arrays(pa.array([*range(0, len(words), 100), len(words)], pa.int32()), words)
+        joined = self.letters.encode_batch_fast(pc.binary_join(lots, "\n").to_pylist(), add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in joined)])
+        return _binary(np.append(0, np.flatnonzero(self.final[ids]) + 1) * 4, pa.py_buffer(ids))
+
+    def _distinct(self, words: pa.StringArray) -> pa.BinaryArray:
+        new = words.filter(pc.is_null(pc.index_in(words, self.words)))
+        plain = pc.and_(pc.string_is_ascii(new), pc.utf8_is_alpha(new))
+        letters, others = new.filter(plain), new.filter(pc.invert(plain))
+        coded = self.full.encode_batch_fast(others.to_pylist(), add_special_tokens=False)
+        coded = pa.array([np.array(e.ids, "<u4").tobytes() for e in coded], pa.binary())
+        known = pa.concat_arrays([self.words, letters, others])
+        ids = pa.concat_arrays([self.ids, self._letter_words(letters), coded])
+        if len(self.words) < REMEMBERED_WORDS:
+            self.words, self.ids = known, ids
+        return ids.take(pc.index_in(words, known))
+
+    def encode(self, words: pa.StringArray) -> pa.BinaryArray:
         """The ids of each word as little-endian unsigned 32-bit integers."""
-        parts = []
-        for word in words:
-            stem = word.rstrip(string.punctuation)
-            if stem.isalpha():
-                parts.append((stem.lower() if stem.isascii() else stem, word[len(stem) :]))
-            else:
-                parts.append((word, ""))
-        known = self.known
-        fresh = self._fresh([w for w in {part for pair in parts for part in pair} if w not in known])
-        out = [(known.get(stem) or fresh[stem]) + (known.get(tail) or fresh[tail] if tail else b"") for stem, tail in parts]
-        if len(known) < REMEMBERED_WORDS:
-            known.update(fresh)
-        return out
-
-
-def _encode(texts: pa.Array, encoder: Encoder) -> pa.Array:
+        words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        cut = pc.binary_length(pc.if_else(pc.utf8_is_alpha(stems), stems, words)).to_numpy()
+        # Each word becomes two parts that lie next to each other: its stem, and what follows.
+        starts = _offsets(words)
+        bounds = np.repeat(starts, 2)[:-1]
+        bounds[1::2] += cut
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), words.buffers()[2]).dictionary_encode()
+        ids = self._distinct(parts.dictionary).take(parts.indices)
+        return _binary(_offsets(ids)[::2], ids.buffers()[2])
+
+
+def _offsets(values: pa.StringArray | pa.BinaryArray) -> np.ndarray:
+    if not len(values):
+        return np.zeros(1, np.int32)
+    return np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
+
+
+def _binary(offsets: np.ndarray, data: pa.Buffer) -> pa.BinaryArray:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data])
+
+
+def _encode(texts: pa.Array, encoder: Encoder) -> pa.BinaryArray:
     """Each text's ids and END_ID, as little-endian unsigned 32-bit integers."""
     flat, counts = words_of(texts)
     coded = flat.dictionary_encode()
-    parts = [*encoder.encode(coded.dictionary.to_pylist()), np.array([END_ID], "<u4").tobytes()]
-    pool, sizes = np.frombuffer(b"".join(parts), "<u4"), np.array([len(p) // 4 for p in parts])
+    words = pa.concat_arrays([encoder.encode(coded.dictionary), pa.array([np.array([END_ID], "<u4").tobytes()])])
     # The end of each text counts as one more word.
-    ends = np.cumsum(counts + 1) - 1
-    codes = np.full(len(flat) + len(counts), len(parts) - 1)
-    codes[np.delete(np.arange(len(codes)), ends)] = coded.indices.to_numpy()
-    taken = sizes[codes]
-    upto = np.cumsum(taken)
-    ids = pool[np.repeat((np.cumsum(sizes) - sizes)[codes] - (upto - taken), taken) + np.arange(taken.sum())]
-    offsets = np.concatenate([[0], upto[ends] * 4]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+    after = np.cumsum(counts + 1)
+    codes = np.full(len(flat) + len(counts), len(words) - 1)
+    inside = np.ones(len(codes), bool)
+    inside[after - 1] = False
+    codes[inside] = coded.indices.to_numpy()
+    ids = words.take(pa.array(codes))
+    return _binary(_offsets(ids)[np.append(0, after)], ids.buffers()[2])
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
