@@ -127,6 +127,23 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_words_are_encoded_as_in_their_text():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as f:
+        encoder = packing.Encoder(f.read())
+    texts = [
+        "Don't. STOP!! it'S 3.14, a1.", "É«foo». J\u030c. \u0130stanbul. e\u0301. ΑΣ!", "<|endoftext|> x", "日本。 ok.", None, "",
+        "a" * 5000 + ".", "x\u0000y. \x1c z.\u00a0w.", "WE'LL. we'll- I'D '", *_texts(3), *_texts(3),
+    ]
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.encode_special_tokens = True
+    expected = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID], "<u4").tobytes() for t in texts]
+    # The second time all words are remembered.
+    for _ in range(2):
+        assert packing._encode(pa.array(texts), encoder).to_pylist() == expected
+    assert packing._encode(pa.array(["skipped", *texts]).slice(1), encoder).to_pylist() == expected
+
+
 def test_sequences_hold_every_id_once(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
