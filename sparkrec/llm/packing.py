@@ -1,7 +1,9 @@
 """Pack tokenized documents into training sequences of related text.
 
-Each shard of documents has a BM25 inverted index over token ids, weighted by document
-frequencies of the whole corpus.  A seed document opens a sequence, the index returns its
+All documents are put in an order by the rarest ids that they share with others, so that
+related ones meet wherever they lie in the input, and the order is cut into shards.  Each
+shard has a BM25 inverted index over token ids, weighted by document frequencies of the
+whole corpus.  A seed document opens a sequence, the index returns its
 best unused neighbours, and they fill the sequence; what does not fit opens the next one.
 """
 
@@ -16,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
@@ -30,6 +32,8 @@ END_ID = 2
 # Tokens of a shard; with its index it takes some 50 MB of a worker.
 SHARD_TOKENS = 1 << 19
 K1, B = 1.2, 0.75
+# Documents are ordered by this many of their rarest shared ids.
+KEY_IDS = 8
 # Words whose ids a worker remembers.
 REMEMBERED_WORDS = 250_000
 
@@ -161,6 +165,31 @@ def corpus_statistics(tokenized: DataFrame) -> Corpus:
     return Corpus(documents, tokens / max(documents, 1), frequencies)
 
 
+def rarity(corpus: Corpus) -> np.ndarray:
+    """Place of each id from rare to frequent, from 1.  It is 0 for ids that don't relate
+    documents: those with no positive weight, and those in too few documents to fill a sequence."""
+    df = corpus.frequencies
+    least = max(2, min(SEQUENCE_TOKENS / max(corpus.mean_tokens, 1), corpus.documents / 2))
+    place = np.zeros(len(df), np.int64)
+    place[np.argsort(df, kind="stable")] = np.arange(1, len(df) + 1)
+    return np.where((df >= least) & (2 * df < corpus.documents), place, 0)
+
+
+def by_content(tokenized: DataFrame, corpus: Broadcast[Corpus]) -> DataFrame:
+    """``tokenized`` in partitions and an order that bring together documents with the same
+    rarest shared ids.  Many documents with the same ones may fill several partitions."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = rarity(corpus.value)
+        for batch in batches:
+            found = (np.unique(places[np.frombuffer(ids.as_buffer(), "<u4")]) for ids in batch.column("ids"))
+            keys = [f[f > 0][:KEY_IDS].astype(">u4").tobytes() for f in found]
+            yield batch.append_column("key", pa.array(keys, pa.binary()))
+
+    keyed = tokenized.mapInArrow(run, "doc_id long, ids binary, key binary").withColumn("row", F.monotonically_increasing_id())
+    return keyed.repartitionByRange("key", "row").sortWithinPartitions("key", "row").select("doc_id", "ids")
+
+
 class Index:
     """BM25 inverted index of one shard.  Ids found in more than half of all documents have
     no positive weight and are left out."""
@@ -264,7 +293,7 @@ def pack(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         if held:
             yield packed(last=True)
 
-    return tokenized.mapInArrow(run, PIECES)
+    return by_content(tokenized, shared).mapInArrow(run, PIECES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -164,6 +164,24 @@ def test_sequences_hold_every_id_once(docs):
     assert packing.pack(docs.limit(0), file).count() == 0
 
 
+def test_related_documents_meet_from_anywhere(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1 << 14)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(file), random.Random(8)
+    suffix = tokenizer.model.end_of_word_suffix
+    words = sorted(w for w in (t.removesuffix(suffix) for t in tokenizer.get_vocab() if t.endswith(suffix)) if re.fullmatch("[a-z]{5,}", w))
+    rng.shuffle(words)
+    # Made-up texts on 24 subjects, each with 20 words of its own; those on one subject lie far apart.
+    subjects = [words[500 + 20 * k : 520 + 20 * k] for k in range(24)]
+    rows = [(i, " ".join(rng.choices(words[:500], k=400) + rng.choices(subjects[i % 24], k=100))) for i in range(24 * 16)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), file).collect()
+    by_sequence = collections.defaultdict(list)
+    for p in pieces:
+        by_sequence[p.sequence_id].append(p.doc_id % 24)
+    together = sum(collections.Counter(s).most_common(1)[0][1] for s in by_sequence.values())
+    assert together > len(pieces) / 2
+
+
 def test_token_counts_equal_unigram_tokenizer(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = token_counts.read_vocabulary(file)
