@@ -234,3 +234,16 @@ def test_notices_are_found_wherever_they_stand(spark):
     docs = spark.createDataFrame([*rows, (500, None), (501, "")], "doc_id long, text string")
     found = {r.doc_id: (r.license, r.first_word) for r in licenses.scan(docs, licenses.NOTICES).collect()}
     assert found == planted
+
+
+def test_common_licences_are_found(spark):
+    texts = {
+        "BSD text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "LGPL-2.1 header": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "CC-BY-SA-4.0 header": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        **{k: licenses.NOTICES[k] for k in ("ISC full text", "MPL-2.0 full text", "AGPL-3.0 full text", "BSD-2-Clause full text", "BSD-3-Clause full text")},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = [(r.doc_id, r.license) for r in licenses.scan(docs, licenses.NOTICES).collect()]
+    assert sorted(found) == list(enumerate(texts))
