@@ -131,7 +131,7 @@ def prepare(notices: dict[str, str]) -> Library:
     by_size: dict[int, list[Notice]] = {}
     known = [np.empty(0, np.uint64)]
     for name, text in notices.items():
-        words = _plain(words_of(pa.array([text]))[0]).to_pylist()
+        words = [w for w in _plain(words_of(pa.array([text]))[0]).to_pylist() if w]
         if len(words) < SHINGLE_WORDS:
             raise ValueError(f"notice {name!r} is shorter than {SHINGLE_WORDS} words")
         shingles = frozenset(zip(*(words[k:] for k in range(SHINGLE_WORDS))))
@@ -198,11 +198,12 @@ def _best(finds: list[Find]) -> list[Find]:
 
 
 def find_notices(texts: pa.Array, library: Library) -> list[tuple[int, str, int, int, float]]:
-    """(text, notice, first word, words, containment) of every notice in the texts."""
+    """(text, notice, first word, words, containment) of every notice in the texts.  Words
+    without a letter or digit, such as comment markers, are passed over but counted."""
     flat, counts = words_of(texts)
     coded = flat.dictionary_encode()
     plain, codes = _plain(coded.dictionary).to_pylist(), coded.indices.to_numpy()
-    real = np.arange(len(codes))
+    real = np.flatnonzero(np.array([w != "" for w in plain], bool)[codes])
     codes = codes[real]
     shingles = _shingle_hashes(_hashes(plain)[codes])
     # Texts lie end to end: a window may touch several, and a match lies in one of them.

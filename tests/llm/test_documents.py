@@ -247,3 +247,13 @@ def test_common_licences_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
     found = [(r.doc_id, r.license) for r in licenses.scan(docs, licenses.NOTICES).collect()]
     assert sorted(found) == list(enumerate(texts))
+
+
+@pytest.mark.parametrize("marker", ["", " * ", "# ", "// "])
+def test_notices_are_found_in_comments(spark, marker):
+    lines = licenses.NOTICES["MIT full text"].splitlines()
+    docs = spark.createDataFrame([(1, "int x;\n" + "\n".join(marker + line for line in lines))], "doc_id long, text string")
+    (found,) = licenses.scan(docs, licenses.NOTICES).collect()
+    words = sum(len((marker + line).split()) for line in lines)
+    skipped = len(marker.split())
+    assert (found.license, found.first_word, found.n_words, found.containment) == ("MIT full text", 2 + skipped, words - skipped, 1)
