@@ -3,7 +3,8 @@ is under a character model of accepted URLs than under one of rejected URLs.
 
 Both are variable-order Markov models: the probability of a character after its longest
 known context is smoothed with that after the next shorter one.  The examples are the URLs
-that rules decide.
+that rules decide.  Their byte sequences are counted in a table, which grows with them; URLs
+are scored in blocks, each joined with the counts of its distinct sequences.
 """
 
 from __future__ import annotations
@@ -14,27 +15,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from sparkrec.llm.text import read_table, slices
+from sparkrec.session import materialize
 
 # A rule covers its host, all subdomains, and paths that start with its path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 LONGEST = 6
 SMOOTHING = 2.0
-# Character sequences are counted in this many hashed slots, so the models have a fixed size.
-SLOTS = 1 << 19
+# URLs of about this many bytes are scored together.
+BLOCK_BYTES = 1 << 18
 # Scores are gathered in steps of this size to find the threshold.
 SCORE_STEP = 0.005
 
 
 class Models(NamedTuple):
-    """Counts of character sequences in accepted and rejected URLs, and the least score of
-    an accepted one."""
+    """Counts of byte sequences in accepted and rejected URLs, and the least score of an
+    accepted one."""
 
-    counts: np.ndarray  # (2, SLOTS)
+    counts: DataFrame  # sequence, good, bad
     threshold: float
 
 
@@ -55,8 +58,9 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _sequences(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots (LONGEST + 1, characters) of the sequences of 0 to LONGEST bytes that end at each
-    byte, each byte's place in its URL, and its URL."""
+    """The sequences of 0 to LONGEST bytes that end at each byte (LONGEST + 1, characters), as
+    one number each: the bytes and, in the last 3 bits, how many they are.  Then each byte's
+    place in its URL, and its URL."""
     framed = pc.binary_join_element_wise("\x02", urls, "\x03", "").cast(pa.large_string())
     _, offsets, data = framed.buffers()
     offsets = np.frombuffer(offsets, np.int64)[framed.offset : framed.offset + len(framed) + 1]
@@ -68,36 +72,61 @@ def _sequences(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         gram = gram.copy()
         gram[n - 1 :] += data[: len(data) - n + 1] << np.uint64(8 * (n - 1))
         grams.append(gram * np.uint64(8) + np.uint64(n))
-    slots = (np.stack(grams) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(45)).astype(np.int64)
-    return slots, place, np.repeat(np.arange(len(lengths)), lengths)
+    return np.stack(grams).astype(np.int64), place, np.repeat(np.arange(len(lengths)), lengths)
 
 
-def _log_likelihood(counts: np.ndarray, slots: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Log-probability of each byte after the bytes before it."""
-    chance = np.full(slots.shape[1], 1 / 256)
+def _distinct(sequences: np.ndarray, place: np.ndarray, of: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sequences that lie within one URL, and how often each occurs."""
+    return np.unique(np.concatenate([s[(place >= n - 1) & of] for n, s in enumerate(sequences)]), return_counts=True)
+
+
+def _log_likelihood(counts: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Log-probability of each byte after the bytes before it, from the counts of the
+    sequences that end there."""
+    chance = np.full(counts.shape[1], 1 / 256)
     for n in range(1, LONGEST + 1):
-        context = counts[np.roll(slots[n - 1], 1)] if n > 1 else counts[slots[0]]
-        longer = np.minimum((counts[slots[n]] + SMOOTHING * chance) / (np.maximum(context, counts[slots[n]]) + SMOOTHING), 1)
+        context = np.roll(counts[n - 1], 1) if n > 1 else counts[0]
+        longer = np.minimum((counts[n] + SMOOTHING * chance) / (np.maximum(context, counts[n]) + SMOOTHING), 1)
         chance = np.where(place >= n - 1, longer, chance)
     return np.log(chance)
 
 
-def scores(urls: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """Difference of the two log-likelihoods, per character."""
-    slots, place, owner = _sequences(urls)
-    difference = _log_likelihood(counts[0], slots, place) - _log_likelihood(counts[1], slots, place)
-    return np.bincount(owner, difference, len(urls)) / np.maximum(np.bincount(owner, minlength=len(urls)), 1)
+def scores(urls: pa.Array, counts: pa.Table) -> np.ndarray:
+    """Difference of the two log-likelihoods, per character.  ``counts`` (sequence, good, bad)
+    lacks only sequences that were never counted."""
+    sequences, place, owner = _sequences(urls)
+    known, first = np.unique(counts["sequence"].to_numpy(), return_index=True)
+    at = np.searchsorted(known, sequences)
+    at[np.append(known, -1)[at] != sequences] = len(known)
+    good, bad = (_log_likelihood(np.append(counts[kind].to_numpy()[first], 0)[at], place) for kind in ("good", "bad"))
+    return np.bincount(owner, good - bad, len(urls)) / np.maximum(np.bincount(owner, minlength=len(urls)), 1)
 
 
-def with_scores(pages: DataFrame, counts: np.ndarray) -> DataFrame:
+def with_scores(pages: DataFrame, counts: DataFrame) -> DataFrame:
     """``pages`` with ``score``; null urls score as empty ones."""
-    shared = pages.sparkSession.sparkContext.broadcast(counts)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "url", 1 << 20):
-            yield batch.append_column("score", pa.array(scores(pc.fill_null(batch.column("url"), ""), shared.value)))
-
-    return pages.mapInArrow(run, StructType([*pages.schema.fields, StructField("score", DoubleType())]))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(slices(batches, "url", BLOCK_BYTES), first):
+            yield batch.append_column("_block", pa.array(np.full(batch.num_rows, block)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch.column("_block").to_numpy()
+            for block in np.unique(blocks):
+                urls = pc.fill_null(batch.column("url").filter(pa.array(blocks == block)), "")
+                found, _ = _distinct(*_sequences(urls)[:2])
+                yield pa.record_batch({"_block": np.full(len(found), block), "sequence": found})
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        urls = pc.fill_null(block["url"].combine_chunks(), "")
+        return block.drop_columns("_block").append_column("score", pa.array(scores(urls, known)))
+
+    blocks = materialize(pages.mapInArrow(cut, StructType([*pages.schema.fields, StructField("_block", LongType())])), "url-blocks")
+    known = blocks.select("_block", "url").mapInArrow(look_up, "_block long, sequence long").join(counts, "sequence")
+    return blocks.groupBy("_block").cogroup(known.groupBy("_block")).applyInArrow(
+        score, StructType([*pages.schema.fields, StructField("score", DoubleType())])
+    )
 
 
 def fit(examples: DataFrame) -> Models:
@@ -109,21 +138,16 @@ def fit(examples: DataFrame) -> Models:
     fold = F.pmod(F.xxhash64("url"), F.lit(5))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS), np.int64)
         for batch in slices(batches, "url", 1 << 20):
-            slots, place, owner = _sequences(batch.column("url"))
-            kind = np.where(batch.column("accepted").to_numpy(zero_copy_only=False), 0, SLOTS)[owner]
-            for n in range(LONGEST + 1):
-                whole = place >= n - 1
-                counts += np.bincount((slots[n] + kind)[whole], minlength=2 * SLOTS).reshape(2, SLOTS)
-        kind, slot = np.nonzero(counts)
-        yield pa.record_batch({"at": kind * SLOTS + slot, "n": counts[kind, slot]})
+            sequences, place, owner = _sequences(batch.column("url"))
+            accepted = batch.column("accepted").to_numpy(zero_copy_only=False).astype(bool)[owner]
+            for of, kinds in ((accepted, (1, 0)), (~accepted, (0, 1))):
+                found, n = _distinct(sequences, place, of)
+                yield pa.record_batch({"sequence": found, "good": n * kinds[0], "bad": n * kinds[1]})
 
     rows = examples.where(F.col("url").isNotNull()).select("url", "accepted")
-    summed = rows.where(fold != 0).mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * SLOTS, np.float32)
-    counts[summed["at"].to_numpy()] = summed["n"].to_numpy()
-    counts = counts.reshape(2, SLOTS)
+    counted = rows.where(fold != 0).mapInArrow(count, "sequence long, good long, bad long")
+    counts = materialize(counted.groupBy("sequence").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "url-sequences")
     step = F.round(F.col("score") / SCORE_STEP).cast("int")
     seen = with_scores(rows.where(fold == 0), counts).groupBy(step.alias("step")).agg(
         F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")

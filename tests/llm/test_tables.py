@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import collections
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -57,6 +59,33 @@ def test_unruled_urls_follow_their_likeness(spark):
     assert first and not second
 
 
+def test_scores_equal_brute_force(spark):
+    rng = random.Random(9)
+    # Made-up hosts with so many different sequences that any shared count would show.
+    rows = [("http://" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40)), i % 2 == 0) for i in range(3000)]
+    table = spark.createDataFrame(rows, "url string, accepted boolean")
+    learned = {r.url for r in table.where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect()}
+    counts = {True: collections.Counter(), False: collections.Counter()}
+    for url, accepted in rows:
+        framed = f"\x02{url}\x03"
+        if url in learned:
+            counts[accepted].update(framed[max(end - n, 0) : end] for end in range(1, len(framed) + 1) for n in range(min(end, 6) + 1))
+
+    def log_likelihood(text, seen):
+        total = 0.0
+        for end in range(1, len(text) + 1):
+            chance = 1 / 256
+            for n in range(1, min(end, 6) + 1):
+                chance = (seen[text[end - n : end]] + 2 * chance) / (max(seen[text[end - n : end - 1]], seen[text[end - n : end]]) + 2)
+            total += math.log(chance)
+        return total
+
+    for r in urls.with_scores(table.limit(50), urls.fit(table).counts).collect():
+        framed = f"\x02{r.url}\x03"
+        expected = (log_likelihood(framed, counts[True]) - log_likelihood(framed, counts[False])) / len(framed)
+        assert math.isclose(r.score, expected, abs_tol=1e-5)
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://h/{i}", "x" * (i * 37 % 900)) for i in range(600)] + [(600, None, None)], "page_id long, url string, html string")
     records = fixity.warc_records(pages)
