@@ -16,7 +16,8 @@ from sparkrec.llm.text import WORD, read_table
 
 SYMBOLS = r"[#*$%&|<>]"
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of these languages: English, French, German and Spanish.
+LISTED_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "it", "for", "as", "with", "on", "was", "be", "by", "are", "this",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "est", "que", "qui", "dans", "pour", "pas", "sur", "en",
@@ -55,6 +56,13 @@ def passes(rules: tuple[Rule, ...]) -> Column:
     return out
 
 
+def _has_list(docs: DataFrame, lang: str) -> Column:
+    """Whether the document's language, whose code may name a region too, is a listed one."""
+    if lang not in docs.columns:
+        return F.lit(False)
+    return F.coalesce(F.lower(F.regexp_extract(F.col(lang), "^[A-Za-z]+", 0)).isin(*LISTED_LANGUAGES), F.lit(False))
+
+
 def _covered_words(starts: Column) -> Column:
     """How many words the 3-word windows that start at these ascending positions cover."""
     new = F.transform(starts, lambda p, k: F.least(F.lit(3), F.coalesce(F.get(starts, k + 1) - p, F.lit(3))).cast("long"))
@@ -63,10 +71,11 @@ def _covered_words(starts: Column) -> Column:
     )
 
 
-def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",), lang: str = "lang") -> DataFrame:
     """The ``keep`` columns of ``docs`` and the measures that the rules name.
 
     A null text counts as empty: no words, all counts 0 and null ratios.
+    The stop-word ratio is null too unless the column ``lang`` names a listed language.
 
     Only a text with some 3-word window found twice needs the windows' positions.  They
     come from sorting one number for each window: the upper bits hold the window's hash,
@@ -74,14 +83,14 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
     """
     body = F.coalesce(F.col(text), F.lit(""))
     # What several expressions read is a column of its own, so that it is computed once.
-    d = docs.select(*keep, body.alias("_text"), F.regexp_extract_all(body, F.lit(WORD), F.lit(0)).alias("_words"))
+    d = docs.select(*keep, body.alias("_text"), F.regexp_extract_all(body, F.lit(WORD), F.lit(0)).alias("_words"), _has_list(docs, lang).alias("_listed"))
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(WORD))
     d = d.select(
         *keep,
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))).alias("_stop"),
+        F.when(F.col("_listed"), F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS)))).alias("_stop"),
         lines.alias("_lines"),
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"),
     )
@@ -124,23 +133,24 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
     return measured.observe(f"document-quality-{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("documents"))
 
 
-def judge(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",), lang: str = "lang") -> DataFrame:
     """``measure`` with two verdicts: ``base_failed`` (a base rule is broken) and ``kept``
     (no rule at all is broken)."""
-    measured = measure(docs, text, keep)
+    measured = measure(docs, text, keep, lang)
     base = passes(BASE_RULES)
     return measured.withColumns({"base_failed": ~base, "kept": base & passes(RULES)})
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their own columns only."""
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"), lang.alias("lang"))
     return judge(packed, "text", ("row",)).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdicts of every document."""
-    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
     return judge(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "mean_word_chars", "symbol_ratio", "stop_word_ratio", "dup_line_ratio",

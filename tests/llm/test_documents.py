@@ -62,6 +62,14 @@ def test_quality_filter_keeps_columns(docs):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_languages_without_a_word_list_are_kept(spark):
+    rng = random.Random(4)
+    russian = "это был тихий вечер когда старый рыбак вернулся домой и рассказал детям про далёкое море".split()
+    text = " ".join(rng.choices(russian, k=80))
+    docs = spark.createDataFrame([(1, text, "ru"), (2, text, None), (3, text, "en"), (4, text, "en-GB")], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {1, 2}
+
+
 def _fingerprint(text: str) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or [" ".join(words)] * bool(words)
