@@ -78,8 +78,8 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
     The stop-word ratio is null too unless the column ``lang`` names a listed language.
 
     Only a text with some 3-word window found twice needs the windows' positions.  They
-    come from sorting one number for each window: the upper bits hold the window's hash,
-    the lower ones its position, so equal windows become neighbours in O(n log n).
+    come from sorting the windows' hashes with their positions, so equal windows become
+    neighbours in O(n log n).
     """
     body = F.coalesce(F.col(text), F.lit(""))
     # What several expressions read is a column of its own, so that it is computed once.
@@ -102,19 +102,17 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.slice(F.zip_with(pairs, later(2), lambda a, b: F.xxhash64(a, b)), F.lit(1), F.greatest(F.size(h) - 2, F.lit(0))).alias("_windows"),
     )
-    room = F.pow(F.lit(2), F.ceil(F.log2(F.col("n_words") + 2))).cast("long")
-    none = F.array().cast("array<bigint>")
+    none = F.array().cast("array<struct<hash:bigint,at:bigint>>")
     some_twice = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    d = d.select("*", F.when(some_twice, room).alias("_room"))
-    placed = F.transform("_windows", lambda x, i: x.bitwiseAND(-F.col("_room")) + i)
-    d = d.select("*", F.when(F.col("_room").isNull(), none).otherwise(F.sort_array(placed)).alias("_placed"))
-    p, high = F.col("_placed"), -F.col("_room")
+    placed = F.transform("_windows", lambda x, i: F.struct(x.alias("hash"), i.cast("long").alias("at")))
+    d = d.select("*", F.when(some_twice, F.sort_array(placed)).otherwise(none).alias("_placed"))
+    p = F.col("_placed")
 
     def same(x: Column, y: Column) -> Column:
-        return F.coalesce(x.bitwiseAND(high) == y.bitwiseAND(high), F.lit(False))
+        return F.coalesce(x["hash"] == y["hash"], F.lit(False))
 
     repeats = F.filter(p, lambda x, k: same(x, F.get(p, k + 1)) | same(x, F.get(p, k - 1)))
-    d = d.select("*", F.sort_array(F.transform(repeats, lambda x: x.bitwiseAND(F.col("_room") - 1))).alias("_repeats"))
+    d = d.select("*", F.sort_array(F.transform(repeats, lambda x: x["at"])).alias("_repeats"))
     d = d.select("*", _covered_words(F.col("_repeats")).alias("n_repeat_words"))
 
     def ratio(a: str, b: str) -> Column:

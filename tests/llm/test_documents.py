@@ -57,6 +57,13 @@ def test_quality_counts_equal_brute_force(docs):
         assert not (r.base_failed and r.kept)
 
 
+def test_repeats_are_exact_in_long_texts(spark):
+    # Only the last three words occur twice.
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(6_000_000)), lambda i: i.cast("string"))
+    text = F.concat(F.array_join(numbers, " "), F.lit(" 7 8 9"))
+    assert quality.measure(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))).first().n_repeat_words == 6
+
+
 def test_quality_filter_keeps_columns(docs):
     assert quality.keep_good(docs).columns == docs.columns
     assert quality.keep_good(docs.limit(0)).count() == 0
