@@ -23,8 +23,9 @@ Scale notes.
 from __future__ import annotations
 
 import random
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec.functions.expressions import is_present_id
@@ -127,11 +128,14 @@ def seeded_minhash_signatures(pairs: DataFrame, seed: int, num_hashes: int = NUM
     )
 
 
-def lsh_band_buckets(signatures: DataFrame, rows: int = ROWS_PER_BAND, num_hashes: int = NUM_HASHES) -> DataFrame:
-    """One row per (business, band): the band's ``rows`` signature values as the key."""
-    n_bands = num_hashes // rows
-    bands = F.array(*[F.slice("signature", band * rows + 1, rows) for band in range(n_bands)])
-    return signatures.select("business_id", F.posexplode(bands).alias("band", "band_key")).select(
+def lsh_band_buckets(signatures: DataFrame, rows: int = ROWS_PER_BAND) -> DataFrame:
+    """One row per (business, band): the band's ``rows`` signature values as the key.
+
+    There are as many bands as the signature fills; left-over values are not used.
+    """
+    n_bands = F.floor(F.size("signature") / rows).cast("int")
+    bands = F.transform(F.sequence(F.lit(0), n_bands - 1), lambda band: F.slice("signature", band * rows + 1, rows))
+    return signatures.where(n_bands > 0).select("business_id", F.posexplode(bands).alias("band", "band_key")).select(
         "business_id", F.col("band").cast("int"), "band_key"
     )
 
@@ -244,9 +248,12 @@ def exact_similar_pairs(pairs: DataFrame, threshold: float = THRESHOLD) -> DataF
     )
 
 
-def minhash_similar_pairs(pairs: DataFrame, signatures: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Banded-LSH search: candidates sharing a band, verified by exact Jaccard, sorted."""
-    cands = lsh_candidate_pairs(lsh_band_buckets(signatures))
+def minhash_similar_pairs(pairs: DataFrame, signatures: DataFrame, threshold: float = THRESHOLD, rows: int = ROWS_PER_BAND) -> DataFrame:
+    """Banded-LSH search: candidates sharing a band, verified by exact Jaccard, sorted.
+
+    The bands hold ``rows`` hashes each and cover the whole signature, whatever its length.
+    """
+    cands = lsh_candidate_pairs(lsh_band_buckets(signatures, rows))
     return (
         verified_similar_pairs(cands, pairs, threshold)
         .select("business_id_1", "business_id_2", "similarity")
@@ -254,6 +261,38 @@ def minhash_similar_pairs(pairs: DataFrame, signatures: DataFrame, threshold: fl
     )
 
 
+def lsh_setting_recall(pairs: DataFrame, num_hashes: tuple[int, ...] = (30, 60), band_rows: tuple[int, ...] = (2, 3, 5), threshold: float = THRESHOLD) -> DataFrame:
+    """Candidates to verify and similar pairs found for every setting of the banded search.
+
+    One signature, as long as the longest setting needs, serves all: a shorter one is its
+    beginning, so a pair is a candidate of every setting that has its first common band.
+    Pairs are verified once, whichever settings propose them.
+    """
+    spark = pairs.sparkSession
+    signatures = materialize(minhash_signatures(pairs, user_index(pairs), linear_coefficients(max(num_hashes))), "signatures")
+    bands = [lsh_band_buckets(signatures, rows).withColumn("rows", F.lit(rows)) for rows in band_rows]
+    keyed = reduce(DataFrame.unionByName, bands)
+    a, b = (keyed.select(F.col("business_id").alias(f"business_id_{i}"), "rows", "band", "band_key") for i in (1, 2))
+    first = [F.min(F.when(F.col("rows") == rows, F.col("band"))).alias(f"first_{rows}") for rows in band_rows]
+    met = a.join(b, ["rows", "band", "band_key"]).where("business_id_1 < business_id_2").groupBy("business_id_1", "business_id_2").agg(*first)
+    met = materialize(met, "candidates")
+    similar = verified_similar_pairs(met, pairs, threshold).select("business_id_1", "business_id_2", F.lit(True).alias("similar"))
+    checked = met.join(similar, ["business_id_1", "business_id_2"], "left")
+
+    def counts(n: int, rows: int) -> Column:
+        proposed = F.col(f"first_{rows}") < n // rows
+        return F.struct(
+            F.lit(n).alias("n_hashes"), F.lit(rows).alias("band_rows"), F.lit(n // rows).alias("n_bands"),
+            F.count_if(proposed).alias("n_candidates"), F.count_if(proposed & F.col("similar")).alias("n_found"),
+        )
+
+    settings = checked.agg(F.array(*[counts(n, rows) for n in num_hashes for rows in band_rows]).alias("settings"))
+    all_similar = exact_similar_pairs(pairs, threshold).agg(F.count(F.lit(1)).alias("n_similar"))
+    return settings.select(F.inline("settings")).withColumn("n_similar", all_similar.scalar()).withColumn(
+        "recall", F.try_divide("n_found", "n_similar")
+    )
+
+
 def business_clusters(pairs: DataFrame) -> DataFrame:
     """Cluster of every business that occurs in the pairs: the smallest business id it is
     linked to, directly or through others, and the cluster's size."""

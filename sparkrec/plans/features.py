@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrec.operators import features as ops
+from sparkrec.operators import history
 from sparkrec.operators import profiles as prof
 from sparkrec.plans.common import clean_ratings, training_ratings
 from sparkrec.sources.tables import read_businesses, read_requests, read_reviewers
@@ -37,6 +38,11 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rating, what was known about its user and business when it was written."""
+    return history.rating_history_features(clean_ratings(spark, data_dir))
+
+
 def scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features for every scorable request; unknown ids take the feature means."""
     return ops.scoring_set(

@@ -78,6 +78,11 @@ def lsh_missed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.exact_similar_pairs(pairs).join(found, ["business_id_1", "business_id_2"], "left_anti")
 
 
+def lsh_setting_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work and recall of six hash and band settings, to choose one for a catalogue."""
+    return ops.lsh_setting_recall(_pairs(spark, data_dir))
+
+
 def similar_business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of businesses linked by similar pairs."""
     return ops.business_clusters(ops.exact_similar_pairs(_pairs(spark, data_dir)))

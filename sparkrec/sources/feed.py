@@ -70,9 +70,13 @@ def classify_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     'missing_business_id'.  Streams pass ``dedupe=False``: their merge is idempotent,
     so repeated lines need no unbounded de-duplication state.
     """
-    # As the only element of a list, a line cannot hide text or objects behind the first.
+    # A line that repeats a key is still JSON; the last value counts.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores what follows the first value.  Inside a list and inside an object, a
+    # line cannot end both early and hide the rest.
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
-    one = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("line"), F.lit("}")))
+    one = F.try_variant_get(listed, "$[1]", "variant").isNull() & named.isNotNull()
     rows = (feed.dropDuplicates(["feed_id"]) if dedupe else feed).withColumn("_v", F.when(one, F.try_variant_get(listed, "$[0]", "variant")))
     top = F.schema_of_variant(F.col("_v"))
     bid_type = _type(F.col("_v"), "$.business_id")

@@ -103,8 +103,9 @@ def test_upsert_laws(spark):
 def test_a_line_is_exactly_one_object(spark):
     # Malformed lines made up for the test.
     lines = ['{"business_id":"A"} trailing', '{"business_id":"A"}{"business_id":"B"}', '{"business_id":"A"},{"business_id":"B"}', "null", "", '{"business_id":"A"}']
+    lines += ['{"business_id":"A"}] x', '{"business_id":"A"}} x', '{"business_id":"A","hours":{"Mon":1,"Mon":2}}', '{"business_id":"","business_id":"B"}']
     from sparkrec.sources.feed import classify_feed
 
     table = spark.createDataFrame(list(enumerate(lines)), "feed_id long, line string")
     got = [r.reason for r in classify_feed(table).orderBy("feed_id").collect()]
-    assert got == ["not_json", "not_json", "not_json", "not_object", "not_json", None]
+    assert got == ["not_json", "not_json", "not_json", "not_object", "not_json", None, "not_json", "not_json", None, None]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkrec.operators import similarity as sim
+from sparkrec.sources.tables import read_ratings
 from tests import helpers
 
 
@@ -31,7 +32,7 @@ def test_worked_signature_example(spark):
     sig = {r.business_id: r.signature for r in sim.minhash_signatures(pairs, index, coeffs).collect()}
     assert sig == {"A": [1, 0, 3, 2], "B": [1, 1, 0, 1], "C": [1, 1, 0, 0], "D": [3, 0, 0, 1], "E": [0, 3, 0, 1]}
     sig_df = sim.minhash_signatures(pairs, index, coeffs)
-    cands = sim.lsh_candidate_pairs(sim.lsh_band_buckets(sig_df, rows=2, num_hashes=4))
+    cands = sim.lsh_candidate_pairs(sim.lsh_band_buckets(sig_df, rows=2))
     assert {(r.business_id_1, r.business_id_2) for r in cands.collect()} == {("B", "C"), ("B", "D"), ("B", "E"), ("D", "E")}
     found = {(r.business_id_1, r.business_id_2): r.similarity for r in sim.verified_similar_pairs(cands, pairs).collect()}
     assert found == {("B", "C"): 0.75}
@@ -112,3 +113,34 @@ def test_similar_business_report(spark):
     assert rows["B"].best_match == "C" and rows["B"].best_similarity == pytest.approx(0.75)
     assert rows["A"].best_match == "B" and [m.business_id for m in rows["A"].matches] == ["B", "C"]
     assert {r.cluster_id for r in rows.values()} == {"A"} and rows["C"].cluster_size == 3
+
+
+@pytest.mark.parametrize("num_hashes", [20, 30, 60])
+def test_bands_follow_the_signature(spark, num_hashes):
+    # Disjoint rater sets, and two businesses with the same raters.
+    rows = [(f"u{b}_{i}", f"b{b:02d}") for b in range(20) for i in range(8)] + [(f"u0_{i}", "twin") for i in range(8)]
+    pairs = spark.createDataFrame(rows, "user_id string, business_id string")
+    signatures = sim.seeded_minhash_signatures(pairs, 5, num_hashes)
+    bands = sim.lsh_band_buckets(signatures, rows=5)
+    assert {r.n for r in bands.groupBy("business_id").agg(F.count("*").alias("n")).collect()} == {num_hashes // 5}
+    assert bands.where("size(band_key) != 5").count() == 0
+    assert [tuple(r) for r in sim.minhash_similar_pairs(pairs, signatures, rows=5).collect()] == [("b00", "twin", 1.0)]
+
+
+def test_setting_recall_counts_each_setting(spark, odd):
+    from sparkrec.plans import similarity as plans
+
+    found = {(r.n_hashes, r.band_rows): r for r in plans.lsh_setting_recall(spark, odd).collect()}
+    pairs = sim.interactions(read_ratings(spark, odd))
+    similar = sim.exact_similar_pairs(pairs).count()
+    coefficients = sim.linear_coefficients(60)
+    for n in (30, 60):
+        signatures = sim.minhash_signatures(pairs, sim.user_index(pairs), coefficients[:n]).cache()
+        for rows in (2, 3, 5):
+            candidates = sim.lsh_candidate_pairs(sim.lsh_band_buckets(signatures, rows))
+            hits = sim.verified_similar_pairs(candidates, pairs).count()
+            got = found.pop((n, rows))
+            assert (got.n_bands, got.n_candidates, got.n_found, got.n_similar) == (n // rows, candidates.count(), hits, similar)
+            assert got.recall == (hits / similar if similar else None)
+        signatures.unpersist()
+    assert not found
