@@ -26,18 +26,24 @@ weight, so the sums are *left* joined back to the pair list.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec.functions.expressions import clamp, round9
 from sparkrec.operators.ratings import EFFECTIVE_RATINGS_SQL, RatingTables, as_tables
 from sparkrec.operators.requests import REQUESTS_WITH_MEANS_SQL, cold_start_score, requests_with_means
+from sparkrec.operators.similarity import dense_rank_within
 from sparkrec.session import materialize
 
 ITEM, USER = "business_id", "user_id"
 
 # Defaults of the two item-based methods.
 ITEM_CF_NEIGHBORS = 60
+# Raters of a business that the user-based method looks at first, and by what factor it goes on.
+FIRST_RATERS = 256
+RATER_STEP = 8
 RESIDUAL_MIN_SUPPORT = 23
 RESIDUAL_NEIGHBORS = 65536
 RESIDUAL_ALPHA = 0.995
@@ -155,15 +161,18 @@ def neighbor_candidates(q: DataFrame, r: DataFrame | RatingTables, target: str =
 
     Item-based (target = business): every business the request's user rated.
     User-based (target = user): every user who rated the requested business.
-    Each neighbour comes with the number and mean of its ratings.
+    Each neighbour comes with the number and mean of its ratings, and with the order of the
+    rating if R's tables have it.
     """
     via = _other(target)
-    nb = as_tables(r).rated.select(
+    rated = as_tables(r).rated
+    nb = rated.select(
         via,
         F.col(target).alias("neighbor_id"),
         F.col("stars").alias("neighbor_rating"),
         F.col(_of("n", target)).alias("n_neighbor"),
         F.col(_of("m", target)).alias("m_neighbor"),
+        *[F.col(c).alias("neighbor_written") for c in rated.columns if c == "written"],
     )
     return q.join(nb, via)
 
@@ -223,19 +232,56 @@ def _drop_self(cands: DataFrame, target: str, exclude_self: bool) -> DataFrame:
     return cands.where(F.col("neighbor_id") != F.col(target)) if exclude_self else cands
 
 
+def _first_best_raters(known: DataFrame, t: RatingTables, k: int, exclude_self: bool) -> DataFrame:
+    """The ``k`` strongest neighbours among the raters of each requested business.
+
+    No weight is above 1, and of equal weights the smaller ids count.  So the raters are looked
+    at in order of their ids, and once ``k`` of them have weight 1, none of the others can
+    enter.  Requests that are not settled by then go on with RATER_STEP times as many raters.
+    Most pairs of users share few businesses, where weight 1 is common: a business with a
+    million raters costs a request hundreds of pairs, not a million.
+    """
+    places = dense_rank_within(t.rated, [ITEM], USER)
+    ranked = RatingTables(t.r, t.users, t.businesses, materialize(places, "ranked-raters"))
+    found, first = [], FIRST_RATERS
+    while True:
+        near = RatingTables(t.r, t.users, t.businesses, ranked.rated.where(F.col("pos") < first))
+        # The sums of a pair still cover all businesses that both users rated.
+        cands = _drop_self(neighbor_candidates(known, near, USER), USER, exclude_self)
+        top = materialize(top_k(positive_weights(cands, t, USER), k, F.col("weight").desc()), "top-raters")
+        open_ = known.where(F.col("n_business") > first)
+        settled = top.where(F.col("weight") == 1).groupBy("request_seq").agg(F.count(F.lit(1)).alias("ones")).where(F.col("ones") >= k)
+        rest = materialize(open_.join(settled, "request_seq", "left_anti"), "open-requests")
+        found.append(top.join(rest.select("request_seq"), "request_seq", "left_anti"))
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        known, first = rest, first * RATER_STEP
+
+
 def weighted_average_cf(
-    requests: DataFrame, r: DataFrame | RatingTables, target: str = ITEM, k: int = ITEM_CF_NEIGHBORS, exclude_self: bool = False
+    requests: DataFrame,
+    r: DataFrame | RatingTables,
+    target: str = ITEM,
+    k: int = ITEM_CF_NEIGHBORS,
+    exclude_self: bool = False,
+    by: str = "weight",
 ) -> DataFrame:
     """Predictions of the weighted-average method (item- or user-based) per request.
 
     By default a request whose pair is already rated uses that rating as a neighbour;
-    ``exclude_self=True`` leaves it out.
+    ``exclude_self=True`` leaves it out.  Of the neighbours with a positive weight, the ``k``
+    with the largest weights count, or with ``by='order'`` the ``k`` that were rated first
+    (this needs ``rating_tables(..., ordered=True)``).
     """
+    order = {"weight": F.col("weight").desc(), "order": F.col("neighbor_written").asc()}[by]
     t = as_tables(r)
     q = materialize(requests_with_means(requests, t), "requests")
     known = q.where(F.col("case") == F.lit("both_known"))
-    cands = _drop_self(neighbor_candidates(known, t, target), target, exclude_self)
-    top = top_k(positive_weights(cands, t, target), k, F.col("weight").desc())
+    if target == USER and by == "weight":
+        top = _first_best_raters(known, t, k, exclude_self)
+    else:
+        cands = _drop_self(neighbor_candidates(known, t, target), target, exclude_self)
+        top = top_k(positive_weights(cands, t, target), k, order)
     scores = top.groupBy("request_seq").agg(
         (F.sum(F.col("neighbor_rating") * F.col("weight")) / F.sum("weight")).alias("cf")
     )

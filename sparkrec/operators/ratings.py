@@ -73,11 +73,13 @@ class RatingTables:
         return self.businesses if entity == "business_id" else self.users
 
 
-def rating_tables(r: DataFrame, shared: bool = False) -> RatingTables:
-    """Bundle R with its means; ``shared`` writes ``rated`` once below the shared folder."""
+def rating_tables(r: DataFrame, shared: bool = False, ordered: bool = False) -> RatingTables:
+    """Bundle R with its means; ``shared`` writes ``rated`` once below the shared folder, and
+    ``ordered`` gives its rows ``written``: their order by time (missing first) and review."""
+    written = [F.struct(F.coalesce(F.unix_micros("review_ts"), F.lit(-(1 << 63))).alias("ts"), "review_id").alias("written")] if ordered else []
     users, businesses = entity_means(r, "user_id"), entity_means(r, "business_id")
     rated = (
-        r.select("user_id", "business_id", "stars")
+        r.select("user_id", "business_id", "stars", *written)
         .join(users.select(F.col("id").alias("user_id"), F.col("n").alias("n_user"), F.col("m").alias("m_user")), "user_id")
         .join(businesses.select(F.col("id").alias("business_id"), F.col("n").alias("n_business"), F.col("m").alias("m_business")), "business_id")
     )

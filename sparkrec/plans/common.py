@@ -27,14 +27,15 @@ def training_ratings(spark: SparkSession, data_dir: str, shared: bool = False) -
     return materialize(r, "current-ratings") if shared else r
 
 
-def training_tables(spark: SparkSession, data_dir: str, neighbours: bool = False) -> RatingTables:
+def training_tables(spark: SparkSession, data_dir: str, neighbours: bool = False, ordered: bool = False) -> RatingTables:
     """R (written once and shared) and one plan for each of its means tables.  Jobs that
-    look at neighbours also share R with the means on its rows.
+    look at neighbours also share R with the means on its rows, ``ordered`` if they take
+    neighbours in the order of the ratings.
 
     Every branch uses the same means plans, so AQE reuses their shuffles; writing the
     small means tables out as well measured slower than reusing them.
     """
-    return rating_tables(training_ratings(spark, data_dir, shared=True), shared=neighbours)
+    return rating_tables(training_ratings(spark, data_dir, shared=True), shared=neighbours, ordered=ordered)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
