@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrec.operators import categories
 from sparkrec.operators import profiles as ops
+from sparkrec.plans.common import training_ratings
 from sparkrec.sources import feed
 from sparkrec.sources.tables import read_business_feed, read_businesses
 
@@ -44,3 +46,13 @@ def business_profile_versions(spark: SparkSession, data_dir: str, output_dir: st
         out.write.mode("overwrite").parquet(f"{base}/business_profile_versions")
         return spark.read.parquet(f"{base}/business_profile_versions")
     return out
+
+
+def category_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses, ratings and mean stars of each category in each city, from current profiles."""
+    return categories.category_city_summary(upsert_business_profiles(spark, data_dir), training_ratings(spark, data_dir))
+
+
+def category_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of raters that any two categories share."""
+    return categories.category_audience_overlap(read_businesses(spark, data_dir), training_ratings(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrec.operators import dense_core
 from sparkrec.operators import ratings as ops
 from sparkrec.plans.common import training_ratings
 from sparkrec.sources import ratings_ingest
@@ -64,3 +65,8 @@ def business_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """R split into train and validation by holding out each active user's latest rating."""
     return ops.holdout_split(training_ratings(spark, data_dir))
+
+
+def dense_core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings among users and businesses that all keep at least 10 of them."""
+    return dense_core.dense_core_ratings(training_ratings(spark, data_dir))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrec.operators import rated_alike
 from sparkrec.operators import similarity as ops
+from sparkrec.plans.common import training_ratings
 from sparkrec.sources.csv_io import write_similar_pairs
 from sparkrec.sources.tables import read_ratings
 
@@ -91,3 +93,8 @@ def similar_business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_business_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup table for listing de-duplication: each business's matches and cluster."""
     return ops.similar_business_report(_pairs(spark, data_dir))
+
+
+def similar_businesses_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business pairs that the same users rated alike, with their exact similarity."""
+    return rated_alike.similar_businesses_by_rating(training_ratings(spark, data_dir, shared=True))
