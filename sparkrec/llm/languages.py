@@ -240,8 +240,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_known(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose language is certain enough (MIN_SCORE); a missing ``lang``
-    becomes the predicted one.  Learns from the rows that have a ``lang``."""
+    becomes the predicted one.  Learns from the rows that have a ``lang``; where none has,
+    nothing can be judged and all rows stay."""
     model = fit(training_sample(docs))
+    if not model.languages:
+        return docs
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").alias("body"))
     known = predict(packed, model, "body").where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE))
     lang = F.coalesce("row.lang", "lang_pred").alias("lang")

@@ -86,8 +86,9 @@ def thresholds(sized: DataFrame) -> DataFrame:
             hit.select("source", "source_size", "target", "copies", F.col("b.rest").alias("rest"), F.col("b.bucket").alias("prefix"), F.col("b.words").alias("words")),
             "mix-plan",
         )
-    # Whichever comes nearer to the budget: with or without the last hash position.
-    below = F.col("prefix") + F.when(F.col("rest") * 2 > F.col("words"), 1).otherwise(0)
+    # Whichever comes nearer to the budget: with or without the last hash position.  A budget
+    # of whole passes takes nothing more, not even documents without words.
+    below = F.when(F.col("target") > F.col("copies") * F.col("source_size"), F.col("prefix") + F.when(F.col("rest") * 2 > F.col("words"), 1).otherwise(0)).otherwise(0)
     return plan.select("source", "source_size", "target", "copies", below.alias("below"))
 
 

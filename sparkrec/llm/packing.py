@@ -9,7 +9,9 @@ best unused neighbours, and they fill the sequence; what does not fit opens the
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import string
 import zlib
 from collections.abc import Iterator
@@ -57,11 +59,17 @@ class Encoder:
     case, stands for many, and a word of lower-case ASCII letters needs no normalizing and no
     further splitting.  Such words are encoded many at a time: the last token of each has the
     end-of-word suffix.
+
+    A text that spells out a special token gets that token's id, as the tokenizer gives it, or
+    with ``special_as_text`` the ids of the characters.
     """
 
-    def __init__(self, tokenizer_json: str):
-        self.full, self.letters = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
-        self.full.encode_special_tokens = True  # their strings in a text are ordinary text
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False):
+        parts = json.loads(tokenizer_json)
+        special = [] if special_as_text else [re.escape(token["content"]) for token in parts["added_tokens"]]
+        self.special = "|".join(special)
+        self.whole = Tokenizer.from_str(tokenizer_json)
+        self.full, self.letters = (Tokenizer.from_str(json.dumps(parts | {"added_tokens": []})) for _ in range(2))
         self.letters.normalizer, self.letters.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
         suffix = self.full.model.end_of_word_suffix
         if not suffix:
@@ -91,6 +99,16 @@ class Encoder:
 
     def encode(self, words: pa.StringArray) -> pa.BinaryArray:
         """The ids of each word as little-endian unsigned 32-bit integers."""
+        if self.special:
+            special = pc.match_substring_regex(words, self.special)
+            if pc.any(special).as_py():
+                coded = self.whole.encode_batch_fast(words.filter(special).to_pylist(), add_special_tokens=False)
+                found = [self._encode_text(words.filter(pc.invert(special))), pa.array([np.array(e.ids, "<u4").tobytes() for e in coded], pa.binary())]
+                order = np.argsort(special.to_numpy(zero_copy_only=False), kind="stable")
+                return pa.concat_arrays(found).take(pa.array(np.argsort(order)))
+        return self._encode_text(words)
+
+    def _encode_text(self, words: pa.StringArray) -> pa.BinaryArray:
         words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
         stems = pc.ascii_rtrim(words, string.punctuation)
         cut = pc.binary_length(pc.if_else(pc.utf8_is_alpha(stems), stems, words)).to_numpy()
@@ -128,10 +146,10 @@ def _encode(texts: pa.Array, encoder: Encoder) -> pa.BinaryArray:
     return _binary(_offsets(ids)[np.append(0, after)], ids.buffers()[2])
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_file: str, special_as_text: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, 32 bits each) of every document; null text is empty."""
     with open(tokenizer_file, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(Encoder(f.read()))
+        shared = docs.sparkSession.sparkContext.broadcast(Encoder(f.read(), special_as_text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -253,14 +271,15 @@ def fill(documents: list[np.ndarray], corpus: Corpus, last: bool) -> tuple[list[
     return pieces, [(seed, start), *left] if start else left
 
 
-def pack(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, special_as_text: bool = False) -> DataFrame:
     """One row per piece of a document: where it starts in the document's ids, its length
     and checksum, and its place in a sequence of at most SEQUENCE_TOKENS ids.
 
     Needs doc_id and text.  Every id lies in exactly one piece.  A null text is an empty
-    document, which is its end id only; repeated rows are packed each for itself.
+    document, which is its end id only; repeated rows are packed each for itself.  With
+    ``special_as_text``, texts that spell out a special token don't get its id.
     """
-    tokenized = materialize(tokenize(docs, tokenizer_file), "tokenized")
+    tokenized = materialize(tokenize(docs, tokenizer_file, special_as_text), "tokenized")
     shared = docs.sparkSession.sparkContext.broadcast(corpus_statistics(tokenized))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

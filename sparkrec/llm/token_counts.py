@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sparkrec.llm.text import read_table, slices, words_of
@@ -23,6 +25,8 @@ WORD_START = "▁"
 # A character outside the vocabulary scores this much less than the rarest piece, and takes
 # one token for each of its bytes.
 UNKNOWN_PENALTY = 10.0
+# Words that are split at once to count pieces.
+WORDS_AT_ONCE = 50_000
 
 
 class Vocabulary(NamedTuple):
@@ -31,17 +35,34 @@ class Vocabulary(NamedTuple):
     unknown: float
 
 
-def unigram_scores(pieces: list[str]) -> dict[str, float]:
-    """Log-probabilities of pieces listed from most to least frequent, by Zipf's law."""
-    total = sum(1 / (rank + 2.7) for rank in range(len(pieces)))
-    return {piece: -math.log((rank + 2.7) * total) for rank, piece in enumerate(pieces)}
+def piece_counts(docs: DataFrame, model_file: str) -> dict[int, int]:
+    """How often each piece occurs in all texts, as the model itself splits their words."""
+    shared = docs.sparkSession.sparkContext.broadcast(SentencePieceProcessor(model_file=model_file).serialized_model_proto())
 
-
-def read_vocabulary(model_file: str) -> Vocabulary:
-    """The pieces of a SentencePiece model; its single-byte and control pieces are left out."""
-    model = SentencePieceProcessor(model_file=model_file)
-    ids = range(model.get_piece_size())
-    scores = unigram_scores([model.id_to_piece(i) for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = SentencePieceProcessor(model_proto=shared.value)
+        counts = np.zeros(model.get_piece_size(), np.int64)
+        for batch in slices(batches, "text"):
+            words, times = words_of(batch.column("text"))[0].value_counts().flatten()
+            for at in range(0, len(words), WORDS_AT_ONCE):
+                ids = model.encode(words.slice(at, WORDS_AT_ONCE).to_pylist(), num_threads=1)
+                weights = np.repeat(times.slice(at, WORDS_AT_ONCE).to_numpy(), list(map(len, ids)))
+                np.add.at(counts, np.fromiter(chain.from_iterable(ids), np.int64, len(weights)), weights)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"piece": used, "n": counts[used]})
+
+    # One row for each piece of the vocabulary at most.
+    rows = docs.select("text").mapInArrow(run, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+    return {r.piece: r.n for r in rows}
+
+
+def corpus_vocabulary(docs: DataFrame, model_file: str) -> Vocabulary:
+    """The pieces of a SentencePiece model, without its single bytes and control pieces, with
+    their log-probabilities in ``docs``; each piece counts once more than it occurs."""
+    model, counts = SentencePieceProcessor(model_file=model_file), piece_counts(docs, model_file)
+    pieces = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+    total = sum(counts.get(i, 0) + 1 for i in pieces)
+    scores = {model.id_to_piece(i): math.log((counts.get(i, 0) + 1) / total) for i in pieces}
     return Vocabulary(scores, max(map(len, scores)), min(scores.values()) - UNKNOWN_PENALTY)
 
 
@@ -74,8 +95,12 @@ def count_tokens(words: list[str], vocabulary: Vocabulary) -> list[int]:
 
 
 def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``n_tokens`` of every document; both 0 for a null text."""
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
+    """``doc_id``, ``n_words`` and ``n_tokens`` of every document; both 0 for a null text.
+
+    The pieces' scores are learned from all of ``docs``.  An empty table gives an empty one;
+    repeated rows count each time.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(corpus_vocabulary(docs, model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 24 << 20):

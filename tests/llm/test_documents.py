@@ -4,6 +4,7 @@ empty texts, repeated rows, empty tables and columns whose names the operators u
 from __future__ import annotations
 
 import collections
+import math
 import os
 import random
 import re
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from sparkrec.llm import languages, licenses, mixing, packing, quality, simhash, token_counts
@@ -148,15 +150,22 @@ def test_words_are_encoded_as_in_their_text():
         encoder = packing.Encoder(f.read())
     texts = [
         "Don't. STOP!! it'S 3.14, a1.", "É«foo». J\u030c. \u0130stanbul. e\u0301. ΑΣ!", "<|endoftext|> x", "日本。 ok.", None, "",
-        "a" * 5000 + ".", "x\u0000y. \x1c z.\u00a0w.", "WE'LL. we'll- I'D '", *_texts(3), *_texts(3),
+        "a<|endoftext|>.b <|ENDOFTEXT|> <|startoftext|>", "a" * 5000 + ".", "x\u0000y. \x1c z.\u00a0w.", "WE'LL. we'll- I'D '", *_texts(3), *_texts(3),
     ]
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
-    expected = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID], "<u4").tobytes() for t in texts]
+
+    def expected_ids() -> list[bytes]:
+        return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID], "<u4").tobytes() for t in texts]
+
+    expected = expected_ids()
     # The second time all words are remembered.
     for _ in range(2):
         assert packing._encode(pa.array(texts), encoder).to_pylist() == expected
     assert packing._encode(pa.array(["skipped", *texts]).slice(1), encoder).to_pylist() == expected
+    tokenizer.encode_special_tokens = True
+    with open(file, encoding="utf-8") as f:
+        as_text = packing.Encoder(f.read(), special_as_text=True)
+    assert packing._encode(pa.array(texts), as_text).to_pylist() == expected_ids() != expected
 
 
 def test_sequences_hold_every_id_once(docs):
@@ -199,12 +208,18 @@ def test_related_documents_meet_from_anywhere(spark, monkeypatch):
 
 def test_token_counts_equal_unigram_tokenizer(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    vocabulary = token_counts.read_vocabulary(file)
+    vocabulary = token_counts.corpus_vocabulary(docs, file)
+    model = SentencePieceProcessor(model_file=file)
+    seen = collections.Counter(p for r in docs.collect() for w in WORD.findall(r.text or "") for p in model.encode(w, out_type=str))
+    assert seen.total() > 20_000
+    total = sum(seen[p] + 1 for p in vocabulary.scores)
+    assert all(math.isclose(score, math.log((seen[p] + 1) / total)) for p, score in vocabulary.scores.items())
     pieces = [("<unk>", 0.0), *vocabulary.scores.items(), *((f"<0x{b:02X}>", vocabulary.unknown) for b in range(256))]
     whole = Tokenizer(models.Unigram(pieces, 0, True))
     texts = {r.doc_id: r.text for r in docs.collect()}
     for r in token_counts.with_token_counts(docs, file).collect():
         assert r.n_tokens == sum(len(whole.encode("▁" + w).ids) for w in WORD.findall(texts[r.doc_id] or ""))
+    assert token_counts.with_token_counts(docs.limit(0), file).count() == 0
 
 
 def test_switched_text_is_labelled_by_part():
