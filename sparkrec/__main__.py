@@ -16,11 +16,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from sparkrec.plans import features, models, neighborhood, profiles, ratings, reports, requests, similarity
+from sparkrec.plans import exports, features, models, neighborhood, profiles, ratings, reports, requests, similarity
 from sparkrec.session import build_session, run_dir
 from sparkrec.sources.csv_io import load_files
 
-MODULES = [ratings, requests, neighborhood, similarity, features, models, reports, profiles]
+MODULES = [exports, ratings, requests, neighborhood, similarity, features, models, reports, profiles]
 FILE_INPUTS = ["ratings", "requests", "reviewers", "businesses"]
 
 
