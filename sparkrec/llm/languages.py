@@ -2,8 +2,8 @@
 
 A word's scores come from its affixes, its inner letter n-grams and the word itself (the
 lexicon); learned transitions say how readily a text switches language.  Words are labelled
-by forward-backward over runs of up to RUN_WORDS words, so a text that mixes languages gets
-each of its parts labelled, and a document takes the language with the largest share.
+by forward-backward over the whole text, so a text that mixes languages gets each of its
+parts labelled, and a document takes the language with the largest share.
 """
 
 from __future__ import annotations
@@ -17,16 +17,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkrec.llm.text import WORD, read_table, slices, words_of
+from sparkrec.llm.text import read_table, slices, words_of
 from sparkrec.session import materialize
 
+# Texts are worked on in runs of this many words at once; what one run says about the next
+# is carried over, so the length changes the speed, not the result.
 RUN_WORDS = 64
 # Feature weights live in this many hashed slots.
 SLOTS = 1 << 18
-# The training sample: this many documents of each language, one run of words from each.
+# The training sample: this many whole documents of each language, and of these the shortest
+# that together have no more than SAMPLE_BYTES (but at least one).
 SAMPLE_PER_LANGUAGE = 400
-SAMPLE_CHARS = 1000
-EPOCHS, STEP, DECAY = 40, 0.5, 1e-4
+SAMPLE_BYTES = 4 << 20
+# The sample is found by counting ids by this many leading bits of their hash.
+HASH_BITS = 20
+# Half of the sample is spliced: two texts take turns after this many words.
+TURN_WORDS = 64
+EPOCHS, STEP, DECAY = 15, 0.5, 1e-4
 UNKNOWN = "und"
 # Distinct words whose features are in memory at once.
 WORDS_AT_ONCE = 10_000
@@ -77,16 +84,52 @@ def _emissions(weights: np.ndarray, slots: np.ndarray, begins: np.ndarray) -> np
     return np.add.reduceat(weights[slots], begins, axis=0)
 
 
-def _forward_backward(scores: np.ndarray, real: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _carried(emit: np.ndarray, real: np.ndarray, follows: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each run gets from the runs before it and behind it in the same text: (runs,
+    languages) each, ones where there are none.
+
+    The words of a run act on any such message as one matrix.  With these matrices the
+    messages pass through a text run by run instead of word by word.
+    """
+    entry, end = np.ones_like(emit[0]), np.ones_like(emit[0])
+    chained = np.flatnonzero(follows | np.append(follows[1:], False))
+    if not len(chained):
+        return entry, end
+    through = np.eye(emit.shape[2], dtype=emit.dtype) * emit[0, chained, None, :]
+    for t in range(1, len(emit)):
+        step = (through.reshape(-1, len(move)) @ move).reshape(through.shape) * emit[t, chained, None, :]
+        step /= step.sum(axis=(1, 2), keepdims=True)
+        through = np.where(real[t, chained, None, None], step, through)
+    # Runs are passed in order of their place in the text: all second runs, all third ones...
+    later = np.flatnonzero(follows[chained])
+    starts = np.maximum.accumulate(np.where(follows[chained], 0, np.arange(len(chained))))
+    place = later - starts[later]
+    order = np.argsort(place, kind="stable")
+    levels = np.split(later[order], np.flatnonzero(np.diff(place[order])) + 1)
+    for at in levels:
+        passed = (entry[chained[at - 1], None, :] @ through[at - 1])[:, 0] @ move
+        entry[chained[at]] = passed / passed.sum(axis=1, keepdims=True)
+    for at in reversed(levels):
+        passed = (through[at] @ end[chained[at], :, None])[..., 0] @ move.T
+        end[chained[at - 1]] = passed / passed.sum(axis=1, keepdims=True)
+    return entry, end
+
+
+def _forward_backward(
+    scores: np.ndarray, real: np.ndarray, follows: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Marginals (steps, runs, languages) and expected transitions (languages, languages).
 
     ``scores`` has the word scores (steps, runs, languages); ``real`` (steps, runs) is
-    false behind a run's last word.
+    false behind a run's last word; ``follows`` (runs) marks the runs that go on with the
+    text of the run before them, which is then full.
     """
     emit = np.exp(scores - scores.max(axis=2, keepdims=True))
     move = np.exp(transitions)
+    entry, end = _carried(emit, real, follows, move)
     ahead, back = np.empty_like(emit), np.ones_like(emit)
-    ahead[0] = emit[0]
+    back[-1] = end
+    ahead[0] = emit[0] * entry
     ahead[0] /= ahead[0].sum(axis=1, keepdims=True)
     for t in range(1, len(emit)):
         ahead[t] = (ahead[t - 1] @ move) * emit[t]
@@ -99,54 +142,77 @@ def _forward_backward(scores: np.ndarray, real: np.ndarray, transitions: np.ndar
         total = (ahead[t - 1] * before).sum(axis=1, keepdims=True)
         expected += (ahead[t - 1] * inside / total).T @ following * move
         back[t - 1] = np.where(inside, before / before.sum(axis=1, keepdims=True), 1)
+    later = np.flatnonzero(follows)
+    following = emit[0, later] * back[0, later]
+    total = (ahead[-1, later - 1] * (following @ move.T)).sum(axis=1, keepdims=True)
+    expected += (ahead[-1, later - 1] / total).T @ following * move
     both = ahead * back
     return both / both.sum(axis=2, keepdims=True), expected
 
 
-def _runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Run and step of each word, for texts with these numbers of words; number of runs."""
-    starts = np.cumsum(counts) - counts
-    place = np.arange(counts.sum()) - np.repeat(starts, counts)
+class Runs(NamedTuple):
+    """Where the words of some texts stand when these are laid out in runs."""
+
+    run: np.ndarray  # of each word
+    step: np.ndarray  # of each word
+    real: np.ndarray  # (RUN_WORDS, runs)
+    follows: np.ndarray  # (runs)
+
+    def marginals(self, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's probabilities from the word scores, and the expected transitions."""
+        laid = np.zeros((*self.real.shape, scores.shape[1]), np.float32)
+        laid[self.step, self.run] = scores
+        chances, expected = _forward_backward(laid, self.real, self.follows, transitions)
+        return chances[self.step, self.run], expected
+
+
+def _runs(counts: np.ndarray) -> Runs:
+    """Runs of texts with these numbers of words."""
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     runs = -(-counts // RUN_WORDS)
-    return np.repeat(np.cumsum(runs) - runs, counts) + place // RUN_WORDS, place % RUN_WORDS, int(runs.sum())
+    first = np.cumsum(runs) - runs
+    run, step = np.repeat(first, counts) + place // RUN_WORDS, place % RUN_WORDS
+    real, follows = np.zeros((RUN_WORDS, int(runs.sum())), bool), np.ones(int(runs.sum()), bool)
+    real[step, run], follows[first[runs > 0]] = True, False
+    return Runs(run, step, real, follows)
+
+
+def _spliced(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the words of these texts in which every other pair of texts has become one
+    that takes turns between both, and the number of words of the resulting texts."""
+    text = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    mixed = text // 2 % 2 == 0
+    chain = np.where(mixed, text - text % 2, text)
+    order = np.lexsort((place, text, np.where(mixed, place // TURN_WORDS, 0), chain))
+    return order, np.bincount(chain, minlength=len(counts))
 
 
 def fit(samples: list[tuple[str, str]]) -> Model:
     """Fit word weights and transitions to (language, text) pairs by Adagrad on the
-    likelihood.  Every other pair is spliced with the next one of another language, so that
-    the transitions are learned from texts that switch.
+    likelihood.  All words of the texts count; half of the texts are spliced, so that the
+    transitions are learned from texts that switch.
     """
     languages = sorted({lang for lang, _ in samples})
     n = len(languages)
     code = {lang: i for i, lang in enumerate(languages)}
     flat, counts = words_of(pa.array([text for _, text in samples], pa.string()))
-    labels = np.repeat([code[lang] for lang, _ in samples], counts) if samples else np.empty(0, int)
-    run, step, _ = _runs(counts)
     coded = flat.dictionary_encode()
-    words = np.full((RUN_WORDS, len(samples)), -1)
-    truth = np.zeros((RUN_WORDS, len(samples)), int)
-    whole = np.repeat(np.arange(len(samples)), counts)
-    first = step == np.arange(len(step)) - np.repeat(np.cumsum(counts) - counts, counts)
-    words[step[first], whole[first]] = coded.indices.to_numpy()[first]
-    truth[step[first], whole[first]] = labels[first]
-    half = RUN_WORDS // 2
-    spliced = np.arange(0, len(samples) - 1, 2)
-    words[half:, spliced], truth[half:, spliced] = words[:half, spliced + 1].copy(), truth[:half, spliced + 1].copy()
-    real = words >= 0
-    # A splice onto a short first part leaves a gap: close it by treating it as the end.
-    real = np.logical_and.accumulate(real, axis=0)
+    order, counts_spliced = _spliced(counts)
+    at = coded.indices.to_numpy()[order]
+    right = np.repeat(np.array([code[lang] for lang, _ in samples], int), counts)[order]
+    runs = _runs(counts_spliced)
     slots, begins = word_features(coded.dictionary)
     owner = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(slots))))
     weights, moves = np.zeros((SLOTS, n), np.float32), np.zeros((n, n), np.float32)
     seen_w, seen_m = np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)
-    at, right = words[real], truth[real]
-    pairs = real[1:]
+    text = np.repeat(np.arange(len(counts)), counts_spliced)
+    inside = text[1:] == text[:-1]
     observed = np.zeros((n, n), np.float32)
-    np.add.at(observed, (truth[:-1][pairs], truth[1:][pairs]), 1)
+    np.add.at(observed, (right[:-1][inside], right[1:][inside]), 1)
     for _ in range(EPOCHS if len(at) else 0):
-        emissions = _emissions(weights, slots, begins)
-        marginals, expected = _forward_backward(np.where(real[..., None], emissions[words], 0), real, moves)
-        miss = -marginals[real]
+        marginals, expected = runs.marginals(_emissions(weights, slots, begins)[at], moves)
+        miss = -marginals
         miss[np.arange(len(right)), right] += 1
         by_word = np.stack([np.bincount(at, miss[:, k], len(begins)) for k in range(n)], axis=1)
         slope = np.stack([np.bincount(slots, by_word[owner, k], SLOTS) for k in range(n)], axis=1) / len(at) - DECAY * weights
@@ -165,13 +231,9 @@ def label_words(texts: pa.Array, model: Model) -> tuple[pa.Array, np.ndarray, np
     coded = flat.dictionary_encode()
     parts = [coded.dictionary.slice(k, WORDS_AT_ONCE) for k in range(0, len(coded.dictionary), WORDS_AT_ONCE)]
     emissions = np.concatenate([_emissions(model.weights, *word_features(p)) for p in parts or [coded.dictionary]])
-    run, step, n_runs = _runs(counts)
     if not len(flat):
         return coded, counts, np.empty((0, len(model.languages)), np.float32)
-    scores = np.zeros((RUN_WORDS, n_runs, len(model.languages)), np.float32)
-    real = np.zeros((RUN_WORDS, n_runs), bool)
-    scores[step, run], real[step, run] = emissions[coded.indices.to_numpy()], True
-    return coded, counts, _forward_backward(scores, real, model.transitions)[0][step, run]
+    return coded, counts, _runs(counts).marginals(emissions[coded.indices.to_numpy()], model.transitions)[0]
 
 
 def _document_shares(texts: pa.Array, model: Model) -> np.ndarray:
@@ -186,8 +248,9 @@ def _document_shares(texts: pa.Array, model: Model) -> np.ndarray:
 
 def predict(docs: DataFrame, model: Model, text: str = "text", prefix: str = "") -> DataFrame:
     """``docs`` with its text replaced by ``lang_pred`` and ``score``, the share of the
-    predicted language in the text.  Texts that are null or have no letter get ``und`` and 0."""
-    others = [c for c in docs.columns if c != text]
+    predicted language in the text.  Texts that are null or have no letter get ``und`` and 0.
+    Columns of these two names are replaced."""
+    others = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,24 +272,29 @@ def held_out(doc_id: Column) -> Column:
 
 
 def training_sample(docs: DataFrame) -> list[tuple[str, str]]:
-    """SAMPLE_PER_LANGUAGE documents of each language, chosen by a hash of their id: from
-    each a run of RUN_WORDS words, at most SAMPLE_CHARS long, at a place given by the hash."""
+    """Language and whole text of SAMPLE_PER_LANGUAGE documents of each language, chosen by a
+    hash of their id, as far as SAMPLE_BYTES allows.
+
+    Hashes are first counted by range, so that only those up to the range that completes the
+    sample are ever sorted.  Rows that repeat an id count one by one.
+    """
     order = F.xxhash64("doc_id")
     labelled = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    chosen = labelled.select("lang", order.alias("order")).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE)
-    last = materialize(chosen.groupBy("lang").agg(F.max("order").alias("last")), "language-sample")
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    part = F.shiftright(order, 64 - HASH_BITS)
+    counted = labelled.groupBy("lang", part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("part")) - F.col("n")
+    needed = counted.withColumn("before", before).where(F.col("before") < SAMPLE_PER_LANGUAGE)
+    last = materialize(needed.groupBy("lang").agg(F.max("part").alias("last")), "language-sample")
+    by_hash, by_size = Window.partitionBy("lang").orderBy("order", "text"), Window.partitionBy("lang").orderBy("bytes", "order", "text")
     rows = (
-        labelled.join(last, "lang").where((order <= F.col("last")) & F.col("text").isNotNull())
-        .select("lang", order.alias("order"), words.alias("words"))
-        .select("lang", "order", "words", F.pmod("order", F.greatest(F.size("words") - RUN_WORDS, F.lit(0)) + 1).cast("int").alias("at"))
-        .select("lang", "order", F.left(F.array_join(F.slice("words", F.col("at") + 1, F.lit(RUN_WORDS)), " "), F.lit(SAMPLE_CHARS)).alias("run"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "run")))
-        .where(F.col("rank") <= SAMPLE_PER_LANGUAGE)
-        .select("lang", "run", F.xxhash64("order", "lang").alias("shuffled"))
+        labelled.join(last, "lang").where((part <= F.col("last")) & F.col("text").isNotNull())
+        .select("lang", order.alias("order"), "text", F.octet_length("text").cast("long").alias("bytes"))
+        .withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= SAMPLE_PER_LANGUAGE)
+        .withColumn("rank", F.row_number().over(by_size)).withColumn("total", F.sum("bytes").over(by_size.rowsBetween(Window.unboundedPreceding, 0)))
+        .where((F.col("total") <= SAMPLE_BYTES) | (F.col("rank") == 1))
+        .select("lang", "text", F.xxhash64("order", "lang").alias("shuffled"))
     )
-    return [(r.lang, r.run) for r in sorted(rows.collect(), key=lambda r: (r.shuffled, r.lang, r.run))]
+    return [(r.lang, r.text) for r in sorted(rows.collect(), key=lambda r: (r.shuffled, r.lang, r.text))]
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

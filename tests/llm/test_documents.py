@@ -4,6 +4,7 @@ empty texts, repeated rows, empty tables and columns whose names the operators u
 from __future__ import annotations
 
 import collections
+import itertools
 import math
 import os
 import random
@@ -236,10 +237,43 @@ def test_switched_text_is_labelled_by_part():
     assert (chances[:35, 0] > 0.5).all() and (chances[45:, 1] > 0.5).all()
 
 
+def test_word_chances_equal_the_sum_over_all_labellings(monkeypatch):
+    # Texts longer than a run, as long as one, shorter, and empty.
+    monkeypatch.setattr(languages, "RUN_WORDS", 3)
+    rng = np.random.default_rng(5)
+    counts, n = np.array([8, 3, 0, 1, 7, 4]), 3
+    scores, moves = rng.normal(size=(counts.sum(), n)).astype(np.float32), rng.normal(size=(n, n)).astype(np.float32)
+    chances, switches = languages._runs(counts).marginals(scores, moves)
+    want, expected = np.zeros_like(scores, float), np.zeros((n, n))
+    for end, count in zip(np.cumsum(counts), counts):
+        emit = scores[end - count : end].astype(float)
+        paths = np.array(list(itertools.product(range(n), repeat=int(count))), int).reshape(n**count, count)
+        weight = np.exp(emit[np.arange(count), paths].sum(axis=1) + moves[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        weight /= weight.sum()
+        for t in range(count):
+            want[end - count + t] = np.bincount(paths[:, t], weight, n)
+            if t:
+                np.add.at(expected, (paths[:, t - 1], paths[:, t]), weight)
+    assert np.allclose(chances, want, atol=1e-5) and np.allclose(switches, expected, atol=1e-4)
+
+
+def test_language_sample_has_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(languages, "SAMPLE_PER_LANGUAGE", 5)
+    monkeypatch.setattr(languages, "SAMPLE_BYTES", 1000)
+    rows = [(i, f"word{i} " * (400 if lang == "long" else 1 + i % 3), lang) for i in range(300) for lang in ("long", "short", None)]
+    rows += [(None, "no id", "short"), (7, None, "short"), (8, "", "empty")]
+    found = languages.training_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {(text, lang) for lang, text in found} <= {(text, lang) for _, text, lang in rows}
+    assert sorted(lang for lang, _ in found if lang != "empty") == ["long"] + ["short"] * 5
+    hashes = spark.range(300).where(~languages.held_out(F.col("id"))).orderBy(F.xxhash64("id")).limit(5)
+    assert {text.split()[0] for lang, text in found if lang == "short"} == {f"word{r.id}" for r in hashes.collect()}
+
+
 def test_languages_without_labels_or_letters(docs):
     assert {r.lang_pred for r in languages.predict(docs.select("doc_id", "text"), languages.fit([])).collect()} == {"und"}
     model = languages.fit([("en", "the of and"), ("de", "der die das")] * 4)
-    found = {r.doc_id: r for r in languages.predict(docs.select("doc_id", "text"), model).collect()}
+    clashing = docs.select("doc_id", "text", F.lit("x").alias("lang_pred"), F.lit(None).alias("score"))
+    found = {r.doc_id: r for r in languages.predict(clashing, model).collect()}
     assert found[42].lang_pred == found[43].lang_pred == "und" and found[42].score == 0
     assert all(0 <= r.score <= 1 for r in found.values())
 
