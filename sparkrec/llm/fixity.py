@@ -18,9 +18,9 @@ PAGES_PER_ARCHIVE = 256
 
 
 def warc_records(pages: DataFrame) -> DataFrame:
-    """``pages`` (page_id, url, html) as WARC records: ``archive``, ``offset``, ``page_id`` and
-    ``record`` (binary).  Pages follow each other by id, PAGES_PER_ARCHIVE ids an archive.
-    A null url or html is empty; pages without id share an archive."""
+    """``pages`` (page_id, url, html) as WARC records: ``archive``, ``page_id`` and ``record``
+    (binary), PAGES_PER_ARCHIVE ids an archive.  A null url or html is empty; pages without id
+    share an archive."""
     body = F.coalesce(F.col("html"), F.lit(""))
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
@@ -29,20 +29,30 @@ def warc_records(pages: DataFrame) -> DataFrame:
     )
     record = F.concat(head, body, F.lit("\r\n\r\n")).cast("binary")
     archive = F.format_string("pages-%08d.warc", F.coalesce(F.floor(F.col("page_id") / PAGES_PER_ARCHIVE), F.lit(-1)))
-    rows = pages.select(archive.alias("archive"), "page_id", record.alias("record"))
-    before = Window.partitionBy("archive").orderBy("page_id", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)).cast("long")
-    return rows.select("archive", offset.alias("offset"), "page_id", "record")
+    return pages.select(archive.alias("archive"), "page_id", record.alias("record"))
+
+
+def catalog(records: DataFrame) -> DataFrame:
+    """What an audit needs to know of each record: ``archive``, ``offset``, ``page_id``,
+    ``bytes`` and ``hash``.
+
+    Records are measured and hashed where they are read; their bytes are never shuffled.
+    Without a column ``offset``, the records of an archive follow each other by page_id.
+    """
+    kept = [c for c in ("archive", "offset", "page_id") if c in records.columns]
+    rows = records.select(*kept, F.octet_length("record").cast("long").alias("bytes"), F.sha2("record", 256).alias("hash"))
+    if "offset" not in kept:
+        before = Window.partitionBy("archive").orderBy("page_id", "bytes", "hash").rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumn("offset", F.coalesce(F.sum("bytes").over(before), F.lit(0).cast("long")))
+    return rows.select("archive", "offset", "page_id", "bytes", "hash")
 
 
 def _leaves(records: DataFrame) -> DataFrame:
     """One hash for each offset.  Several records at one offset are summed, so that no group
     is ever gathered in one row."""
-    hashed = F.sha2("record", 256)
-    rows = records.select("archive", "offset", "page_id", F.octet_length("record").alias("bytes"), hashed.alias("hash"))
     total = F.sum(F.xxhash64("hash").cast("decimal(20,0)")).cast("string")
     one = F.when(F.count(F.lit(1)) == 1, F.max("hash")).otherwise(F.sha2(F.concat_ws(":", F.count(F.lit(1)).cast("string"), total), 256))
-    found = rows.groupBy("archive", "offset").agg(one.alias("hash"), F.min("page_id").alias("page_id"), F.sum("bytes").alias("bytes"))
+    found = records.groupBy("archive", "offset").agg(one.alias("hash"), F.min("page_id").alias("page_id"), F.sum("bytes").alias("bytes"))
     return materialize(found.withColumnRenamed("offset", "node"), "fixity-leaves")
 
 
@@ -76,8 +86,8 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Damaged records of ``replica``: ``archive``, ``offset``, ``page_id``, ``state``
     (changed, missing or extra), and the bytes that either side has there.
 
-    Both tables have archive, offset, page_id and record.  Records without archive or
-    offset are compared like those of an archive or offset of their own.
+    Both tables are catalogs of records.  Records without archive or offset are compared like
+    those of an archive or offset of their own; a null record counts as having a null hash.
     """
     ours, theirs = tree(original), tree(replica)
     differing = _differing(ours[-1], theirs[-1])

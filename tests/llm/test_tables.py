@@ -86,20 +86,49 @@ def test_scores_equal_brute_force(spark):
         assert math.isclose(r.score, expected, abs_tol=1e-5)
 
 
+def placed_records(pages):
+    """The WARC records of ``pages``, whose ids are all different, with their offsets."""
+    records = fixity.warc_records(pages)
+    return records.join(fixity.catalog(records).select("page_id", "offset"), "page_id")
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://h/{i}", "x" * (i * 37 % 900)) for i in range(600)] + [(600, None, None)], "page_id long, url string, html string")
-    records = fixity.warc_records(pages)
-    assert fixity.audit(records, records).count() == 0
+    records = placed_records(pages)
+
+    def audit(original, replica):
+        return fixity.audit(fixity.catalog(original), fixity.catalog(replica))
+
+    assert audit(records, records).count() == 0
     # Damage made up for the test.
     replica = records.where("page_id != 300").withColumn("record", F.when(F.col("page_id") == 7, F.lit("?").cast("binary")).otherwise(F.col("record")))
-    found = {(r.page_id, r.state) for r in fixity.audit(records, replica).collect()}
+    found = {(r.page_id, r.state) for r in audit(records, replica).collect()}
     assert found == {(7, "changed"), (300, "missing")}
-    assert {r.state for r in fixity.audit(replica.limit(0), records.limit(3)).collect()} == {"extra"}
+    assert {r.state for r in audit(replica.limit(0), records.limit(3)).collect()} == {"extra"}
+    # A record that stands twice at its offset.
+    twice = records.unionByName(records.where("page_id = 9"))
+    assert [(r.page_id, r.state) for r in audit(records, twice).collect()] == [(9, "changed")]
+    assert audit(twice, twice).count() == 0
+
+
+def test_audit_equals_comparison_of_all_records(spark):
+    # Random damage made up for the test, over several archives and tree ranges.
+    rng = random.Random(8)
+    ours = {(f"a{i % 3}", rng.randrange(1 << 30)): bytes(rng.choices(b"xyz", k=5)) for i in range(500)}
+    theirs = {k: (b"#" if rng.random() < 0.05 else v) for k, v in ours.items() if rng.random() > 0.05}
+    theirs |= {("a3" if i % 2 else "a0", i): b"new" for i in range(7)}
+
+    def table(records):
+        return fixity.catalog(spark.createDataFrame([(a, o, o, r) for (a, o), r in records.items()], "archive string, offset long, page_id long, record binary"))
+
+    found = {(r.archive, r.offset): (r.original_bytes, r.replica_bytes) for r in fixity.audit(table(ours), table(theirs)).collect()}
+    differing = {k for k in ours.keys() | theirs.keys() if ours.get(k) != theirs.get(k)}
+    assert found == {k: tuple(None if k not in side else len(side[k]) for side in (ours, theirs)) for k in differing}
 
 
 def test_records_follow_each_other(spark):
     pages = spark.createDataFrame([(i, "http://h", "é" * i) for i in range(20)], "page_id long, url string, html string")
-    rows, at = sorted(fixity.warc_records(pages).collect(), key=lambda r: r.offset), 0
+    rows, at = sorted(placed_records(pages).collect(), key=lambda r: r.offset), 0
     for r in rows:
         assert r.offset == at
         at += len(r.record)
