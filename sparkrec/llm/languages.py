@@ -74,7 +74,7 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owners.append(owner[real])
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
-    slots = ((np.concatenate(keys) * mixer) >> np.uint64(46)).astype(np.int64)[order]
+    slots = ((np.concatenate(keys) * mixer) >> np.uint64(46)).astype(np.int32)[order]
     return slots, np.searchsorted(owners[order], np.arange(len(starts)))
 
 
@@ -202,8 +202,8 @@ def fit(samples: list[tuple[str, str]]) -> Model:
     at = coded.indices.to_numpy()[order]
     right = np.repeat(np.array([code[lang] for lang, _ in samples], int), counts)[order]
     runs = _runs(counts_spliced)
-    slots, begins = word_features(coded.dictionary)
-    owner = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(slots))))
+    starts = range(0, len(coded.dictionary), WORDS_AT_ONCE)
+    features = [word_features(coded.dictionary.slice(k, WORDS_AT_ONCE)) for k in starts]
     weights, moves = np.zeros((SLOTS, n), np.float32), np.zeros((n, n), np.float32)
     seen_w, seen_m = np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)
     text = np.repeat(np.arange(len(counts)), counts_spliced)
@@ -211,11 +211,16 @@ def fit(samples: list[tuple[str, str]]) -> Model:
     observed = np.zeros((n, n), np.float32)
     np.add.at(observed, (right[:-1][inside], right[1:][inside]), 1)
     for _ in range(EPOCHS if len(at) else 0):
-        marginals, expected = runs.marginals(_emissions(weights, slots, begins)[at], moves)
+        marginals, expected = runs.marginals(np.concatenate([_emissions(weights, *part) for part in features])[at], moves)
         miss = -marginals
         miss[np.arange(len(right)), right] += 1
-        by_word = np.stack([np.bincount(at, miss[:, k], len(begins)) for k in range(n)], axis=1)
-        slope = np.stack([np.bincount(slots, by_word[owner, k], SLOTS) for k in range(n)], axis=1) / len(at) - DECAY * weights
+        by_word = np.stack([np.bincount(at, miss[:, k], len(coded.dictionary)) for k in range(n)], axis=1)
+        slope = np.zeros((SLOTS, n))
+        for start, (slots, begins) in zip(starts, features):
+            owner = np.repeat(np.arange(start, start + len(begins)), np.diff(np.append(begins, len(slots))))
+            for k in range(n):
+                slope[:, k] += np.bincount(slots, by_word[owner, k], SLOTS)
+        slope = slope / len(at) - DECAY * weights
         seen_w += slope**2
         weights += (STEP * slope / np.sqrt(seen_w)).astype(np.float32) * (slope != 0)
         slope = (observed - expected) / len(at) - DECAY * moves
