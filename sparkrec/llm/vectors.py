@@ -9,7 +9,6 @@ reaches that score.  Scores are never stored, sorted or gathered as a whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrec.llm.text import read_table
-from sparkrec.session import materialize
+from sparkrec.session import materialize, run_dir
 
 BINS = 1024
 # Queries that are scored at once, and candidates that a task scores at once.
@@ -125,7 +124,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     longest, number = candidates.select(F.max(norm)).first()[0] or 0.0, asked.count()
     blocks = -(-number // QUERY_BLOCK)
-    found = []
+    found = run_dir(spark, "top-matches")
+    none = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    none.write.parquet(found)
     for block in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
         if not rows.num_rows:
@@ -134,10 +135,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame
         # No score is larger than the product of the two lengths.
         bound = min(int(np.sqrt((matrix.astype(float) ** 2).sum(axis=1)).max() * longest * (1 + 1e-9)) + 1, 1 << 62)
         queries = Queries(rows["vec_id"].to_numpy(), matrix, bound < EXACT)
-        found.append(materialize(_top(candidates, queries, bound, k), "top-matches"))
-    if not found:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    return reduce(DataFrame.unionByName, found)
+        _top(candidates, queries, bound, k).write.mode("append").parquet(found)
+    return spark.read.schema(none.schema).parquet(found)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,15 @@ import collections
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkrec.llm import fixity, urls, vectors
 
 
-def test_top_matches_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [2048, 3])
+def test_top_matches_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", block)
     rng = random.Random(4)
     rows = [(i, [rng.randint(-30, 30) / 64 for _ in range(6)]) for i in range(300)]
     rows += [(300 + i, [0.5] * 6) for i in range(40)]
