@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkrec.operators.neighborhood import ITEM, weighted_average_cf
+from sparkrec.operators.ratings import RatingTables, rating_tables
 from sparkrec.streaming.tables import read_batches, write_batch
 
 PREDICTION_SCHEMA = T.StructType([
@@ -17,7 +18,7 @@ PREDICTION_SCHEMA = T.StructType([
 ])
 
 
-def start_request_scoring(requests_stream: DataFrame, r: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_request_scoring(requests_stream: DataFrame, r: DataFrame | RatingTables, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Each micro-batch of requests is scored by the weighted-average item CF.
 
     ``r`` (the current ratings) should be materialised once - a table or a reliable
@@ -26,8 +27,10 @@ def start_request_scoring(requests_stream: DataFrame, r: DataFrame, out: str, ch
     repeats, and the checkpoint makes a restart resume after the last committed batch.
     """
 
+    rated = r if isinstance(r, RatingTables) else rating_tables(r, shared=True)
+
     def sink(batch: DataFrame, bid: int) -> None:
-        write_batch(weighted_average_cf(batch, r, ITEM), out, bid)
+        write_batch(weighted_average_cf(batch, rated, ITEM), out, bid)
 
     w = requests_stream.writeStream.option("checkpointLocation", checkpoint).queryName("request_scoring").foreachBatch(sink)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")).start()
