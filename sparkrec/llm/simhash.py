@@ -6,6 +6,9 @@ the Manhattan distance of two embeddings never exceeds the number of differing b
 at most 3 differing bits, the counts of one 32-bit half differ by at most 1, so the halves'
 counts are the cells of a grid, and a fingerprint meets every partner in its own cell or in
 a neighbouring one.  Every meeting is then checked on the exact bits.
+
+Cells and fingerprints are many and compress well: a table of a few MB can take hundreds in
+memory.  So joins merge sorted sides and never broadcast one through the driver.
 """
 
 from __future__ import annotations
@@ -118,11 +121,11 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError("max_bits must be between 0 and 3")
     cells = _cells(prints.select("fingerprint").distinct())
     met = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("members"), F.max("home").alias("lived_in")).where("members > 1 AND lived_in")
-    shared = materialize(cells.join(met.select("cell", "members"), "cell"), "simhash-cells")
+    shared = materialize(cells.join(met.select("cell", "members").hint("merge"), "cell"), "simhash-cells")
 
     small = shared.where(F.col("members") <= SMALL_CELL)
     home = small.where("home").select("cell", F.col("fingerprint").alias("a"))
-    pairs = home.join(small.select("cell", F.col("fingerprint").alias("b"), "home"), "cell").where(
+    pairs = home.join(small.select("cell", F.col("fingerprint").alias("b"), "home").hint("merge"), "cell").where(
         (~F.col("home") | (F.col("a") < F.col("b"))) & (differing_bits(F.col("a"), F.col("b")) <= max_bits)
     )
 
@@ -143,7 +146,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     that names the document's component."""
     prints = materialize(with_fingerprints(docs, "text", shingle_words), "simhash-prints")
     links = connected_components(fingerprint_links(prints, max_bits), "a", "b").withColumnRenamed("node", "fingerprint")
-    return prints.join(materialize(links, "simhash-links"), "fingerprint", "left").withColumn(
+    return prints.join(materialize(links, "simhash-links").hint("merge"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
 
@@ -158,7 +161,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     grouped = _grouped(docs.select("doc_id", "text"), shingle_words, max_bits)
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(names, "component").select("doc_id", "fingerprint", "component_id")
+    return grouped.join(names.hint("merge"), "component").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -170,7 +173,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
     kept = materialize(grouped.groupBy("component").agg(first).select(F.col("first.row_key").alias("row_key")), "simhash-kept")
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("row_key"))
-    return packed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    return packed.join(kept.hint("merge"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Connected components of an undirected graph given as an edge table."""
+"""Connected components of an undirected graph given as an edge table.
+
+Edge tables grow with the input and compress to a small part of their size in memory, so a
+join that broadcasts one can fill the driver.  All joins here merge sorted sides.
+"""
 
 from __future__ import annotations
 
@@ -12,13 +16,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Every node links its larger neighbours to the smallest node around it."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return both.join(least.hint("merge"), "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(least, "u").where(F.col("v") > F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = edges.join(least.hint("merge"), "u").where(F.col("v") > F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
 
 
@@ -48,4 +52,4 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         seen = now
     nodes = given.select(F.col("u").alias("node")).union(given.select("v")).distinct()
     stars = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return nodes.join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    return nodes.join(stars.hint("merge"), "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -20,6 +20,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from sparkrec.llm import languages, licenses, mixing, packing, quality, simhash, token_counts
+from sparkrec.operators import components
+from sparkrec.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size long, row string"
@@ -127,6 +129,23 @@ def test_one_of_each_group_stays(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_broadcast_no_table(spark, monkeypatch):
+    # Even tables that look small enough: they are many times larger in memory.
+    plans = []
+
+    def recorded(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, purpose)
+
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "materialize", recorded)
+    docs = spark.createDataFrame([(i, f"one two three four {i // 2}") for i in range(20)], "doc_id long, text string")
+    for found in (simhash.near_duplicates(docs), simhash.drop_near_duplicates(docs)):
+        recorded(found, "found")
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 9), "en", [None, "a", "b", "c"][min(i % 8, 3)], 0, "") for i in range(4000)]
     docs = spark.createDataFrame(rows, SCHEMA)
