@@ -61,7 +61,9 @@ class RatingTables:
     number and mean of its user's and of its business's ratings on every row.
 
     The neighbourhood operators need these values at several steps (centring, pair
-    degrees, neighbour means); carried along, they cost no further joins.
+    degrees, neighbour means); carried along, they cost no further joins.  Shared tables
+    also number the businesses (``number``, on ``rated`` ``number_business_id``), as pairs of
+    numbers take far less room than pairs of ids.
     """
 
     r: DataFrame
@@ -74,14 +76,18 @@ class RatingTables:
 
 
 def rating_tables(r: DataFrame, shared: bool = False, ordered: bool = False) -> RatingTables:
-    """Bundle R with its means; ``shared`` writes ``rated`` once below the shared folder, and
-    ``ordered`` gives its rows ``written``: their order by time (missing first) and review."""
+    """Bundle R with its means; ``shared`` writes ``rated`` and the businesses once below the shared
+    folder, and ``ordered`` gives the rows of ``rated`` ``written``: their order by time (missing first) and review."""
     written = [F.struct(F.coalesce(F.unix_micros("review_ts"), F.lit(-(1 << 63))).alias("ts"), "review_id").alias("written")] if ordered else []
     users, businesses = entity_means(r, "user_id"), entity_means(r, "business_id")
+    if shared:
+        # Written once, so that every reader sees the same numbers.
+        businesses = materialize(businesses.withColumn("number", F.monotonically_increasing_id()), "businesses")
+    number = [F.col("number").alias("number_business_id")] if shared else []
     rated = (
         r.select("user_id", "business_id", "stars", *written)
         .join(users.select(F.col("id").alias("user_id"), F.col("n").alias("n_user"), F.col("m").alias("m_user")), "user_id")
-        .join(businesses.select(F.col("id").alias("business_id"), F.col("n").alias("n_business"), F.col("m").alias("m_business")), "business_id")
+        .join(businesses.select(F.col("id").alias("business_id"), F.col("n").alias("n_business"), F.col("m").alias("m_business"), *number), "business_id")
     )
     return RatingTables(r, users, businesses, materialize(rated, "rated") if shared else rated)
 

@@ -31,10 +31,14 @@ def scorable(requests: DataFrame) -> DataFrame:
 
 
 def requests_with_means(requests: DataFrame, r: DataFrame | RatingTables) -> DataFrame:
-    """Scorable requests with the user's and business's mean and count in R and the case."""
+    """Scorable requests with the user's and business's mean and count in R, the case,
+    and the business's number if R's tables have it."""
     t = as_tables(r)
     um = t.users.select(F.col("id").alias("user_id"), F.col("m").alias("m_user"), F.col("n").alias("n_user"))
-    bm = t.businesses.select(F.col("id").alias("business_id"), F.col("m").alias("m_business"), F.col("n").alias("n_business"))
+    number = ["number_business_id"] if "number" in t.businesses.columns else []
+    bm = t.businesses.select(
+        F.col("id").alias("business_id"), F.col("m").alias("m_business"), F.col("n").alias("n_business"), *[F.col("number").alias(c) for c in number]
+    )
     q = scorable(requests).join(um, "user_id", "left").join(bm, "business_id", "left")
     user_known = F.col("m_user").isNotNull()
     business_known = F.col("m_business").isNotNull()
@@ -45,7 +49,7 @@ def requests_with_means(requests: DataFrame, r: DataFrame | RatingTables) -> Dat
         .otherwise(F.lit("both_new"))
     )
     return q.withColumn("case", case).select(
-        "request_seq", "user_id", "business_id", "stars", "case", "m_user", "n_user", "m_business", "n_business"
+        "request_seq", "user_id", "business_id", "stars", "case", "m_user", "n_user", "m_business", "n_business", *number
     )
 
 
