@@ -420,16 +420,24 @@ def _gated_weights(q: DataFrame, t: RatingTables, min_support: int, min_common:
     )
 
 
-def limited_residual_sums(weights: DataFrame, k: int) -> DataFrame:
+def _most_neighbors(q: DataFrame) -> int:
+    """No request has more neighbours than this: its user's ratings, for every row that it has."""
+    return q.groupBy("request_seq").agg(F.sum("n_user").alias("n")).agg(F.max("n")).first()[0] or 0
+
+
+def limited_residual_sums(weights: DataFrame, k: int, most: int | None = None) -> DataFrame:
     """Per request: kept count ``c``, ``sw = sum |w|`` and ``s = sum residual*w`` over its
     ``k`` largest ``|w|`` (ties: smaller neighbour id).
 
     The limit is large (65,536 by default), so almost every request keeps all its
     neighbours: their sums come from one hash aggregate with no sort.  Only requests
-    with more than ``k`` neighbours go through the ranked window.
+    with more than ``k`` neighbours go through the ranked window.  If it is known that no
+    request has more than ``most``, and that is within the limit, nothing is shuffled for it.
     """
     sums = [F.count(F.lit(1)).alias("c"), F.sum(F.abs("weight")).alias("sw"), F.sum(F.col("residual") * F.col("weight")).alias("s")]
     full = weights.groupBy("request_seq").agg(*sums)
+    if most is not None and most <= k:
+        return full
     small = full.where(F.col("c") <= F.lit(k))
     big_ids = full.where(F.col("c") > F.lit(k)).select("request_seq")
     ranked = top_k(weights.join(big_ids, "request_seq", "left_semi"), k, F.abs("weight").desc())
@@ -452,7 +460,7 @@ def residual_cf(
     t = as_tables(r)
     n_supported = t.businesses.where(F.col("n") >= F.lit(min_support)).select(F.count(F.lit(1))).scalar()
     known = materialize(requests_with_means(requests, t), "requests")
-    agg = limited_residual_sums(_gated_weights(known, t, min_support, min_common, exclude_self), k)
+    agg = limited_residual_sums(_gated_weights(known, t, min_support, min_common, exclude_self), k, _most_neighbors(known))
     q = known.join(agg, "request_seq", "left")
     supported_item = F.coalesce(F.col("n_business") >= F.lit(min_support), F.lit(False))
     user_known = F.col("m_user").isNotNull()
