@@ -370,6 +370,9 @@ def weighted_average_cf(
         top = _first_best_raters(known, t, k, exclude_self)
     else:
         cands = _drop_self(neighbor_candidates(known, t, target), target, exclude_self)
+        if "number_neighbor_id" in cands.columns:
+            # Numbers are in the order of the ids, so they settle ties alike and take less room.
+            cands = cands.withColumn("neighbor_id", F.col("number_neighbor_id"))
         top = top_k(positive_weights(cands, t, target), k, order)
     scores = top.groupBy("request_seq").agg(
         (F.sum(F.col("neighbor_rating") * F.col("weight")) / F.sum("weight")).alias("cf")

@@ -62,8 +62,8 @@ class RatingTables:
 
     The neighbourhood operators need these values at several steps (centring, pair
     degrees, neighbour means); carried along, they cost no further joins.  Shared tables
-    also number the businesses (``number``, on ``rated`` ``number_business_id``), as pairs of
-    numbers take far less room than pairs of ids.
+    also number the businesses in the order of their ids (``number``, on ``rated``
+    ``number_business_id``), as pairs of numbers take far less room than pairs of ids.
     """
 
     r: DataFrame
@@ -82,7 +82,7 @@ def rating_tables(r: DataFrame, shared: bool = False, ordered: bool = False) ->
     users, businesses = entity_means(r, "user_id"), entity_means(r, "business_id")
     if shared:
         # Written once, so that every reader sees the same numbers.
-        businesses = materialize(businesses.withColumn("number", F.monotonically_increasing_id()), "businesses")
+        businesses = materialize(businesses.orderBy("id").withColumn("number", F.monotonically_increasing_id()), "businesses")
     number = [F.col("number").alias("number_business_id")] if shared else []
     rated = (
         r.select("user_id", "business_id", "stars", *written)
